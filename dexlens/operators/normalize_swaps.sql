@@ -1,0 +1,4 @@
+WITH {enriched_rows}
+SELECT signature, coin, raydium_market_id, direction, base_pool_balance_before_corrected,
+       base_pool_balance_after_corrected, quote_pool_balance_before_corrected, quote_pool_balance_after_corrected
+FROM norm

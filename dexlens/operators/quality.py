@@ -51,7 +51,9 @@ def swaps_without_trade(trades: DataFrame, swaps: DataFrame, native_mint: str =
     sol_pairs = swaps.where((F.col("base_coin") == sol) | (F.col("quote_coin") == sol))
     norm = normalize_swaps(sol_pairs, native_mint).select("signature", "coin", "raydium_market_id", "direction")
     keys = trades.select(*JOIN_KEY).distinct()
-    return norm.join(keys, JOIN_KEY, "left_anti").distinct()
+    return norm.join(keys, JOIN_KEY, "left_anti").distinct().select(
+        "signature", "coin", "raydium_market_id", "direction"
+    )
 
 
 def multi_swap_keys(trades: DataFrame, swaps: DataFrame, native_mint: str = SOL_MINT) -> DataFrame:

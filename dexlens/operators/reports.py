@@ -208,11 +208,16 @@ def price_impact_by_size(enriched: DataFrame) -> DataFrame:
 
 def hourly_volume_rollup(enriched: DataFrame) -> DataFrame:
     """USDT volume per UTC hour and coin, with hourly totals (level 1) and a grand total (level 2)."""
-    hour = F.date_trunc("hour", F.to_timestamp("block_time_utc")).alias("hour")
+    hour = F.date_trunc("hour", F.to_timestamp("block_time_utc"))
     return (
-        enriched.rollup(hour, "coin")
-        .agg(_count().alias("rows"), F.sum("usdt_amount").alias("usdt_volume"), F.grouping_id().alias("gid"))
-        .select("hour", "coin", F.col("gid").cast("int").alias("level"), "rows", "usdt_volume")
+        enriched.withColumn("hour", hour)
+        .rollup("hour", "coin")
+        .agg(
+            _count().alias("rows"),
+            F.sum("usdt_amount").alias("usdt_volume"),
+            (F.grouping("hour") + F.grouping("coin")).alias("level"),
+        )
+        .select("hour", "coin", F.col("level").cast("int"), "rows", "usdt_volume")
     )
 
 
