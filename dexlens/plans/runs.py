@@ -330,3 +330,103 @@ def slippage_quantiles(spark: SparkSession, source: str) -> DataFrame:
 
 def heavy_hitter_wallets(spark: SparkSession, source: str) -> DataFrame:
     return reports.heavy_hitter_wallets(read_trades(spark, source))
+
+
+# Streams. Each reads its inputs as streams to the end (availableNow), then drains
+# the windows the watermark has not passed, and returns the resulting table.
+
+def _streams(spark: SparkSession, source: str):
+    from dexlens import schemas
+    from dexlens.sources.tables import stream_table
+
+    return (
+        stream_table(spark, source, "trades", schemas.TRADES),
+        stream_table(spark, source, "swaps", schemas.SWAPS),
+    )
+
+
+def stream_enriched(spark: SparkSession, source: str) -> DataFrame:
+    from dexlens.streaming import jobs
+
+    work = scratch_path(spark, "stream_enriched")
+    state, target = f"{work}/first_trades", f"{work}/enriched"
+    inputs = batch.load_inputs(spark, source)
+    tables.init_state(inputs.known, state)
+    handler = jobs.EnrichWindows(batch.price_table(inputs.pages), state, target)
+    trades, swaps = _streams(spark, source)
+    query = jobs.enrich_stream(trades, swaps, handler, f"{work}/checkpoint")
+    query.awaitTermination()
+    jobs.drain_windows(inputs.trades, inputs.swaps, query, handler)
+    return batch.read_enriched(spark, target)
+
+
+def stream_sandwich_alerts(spark: SparkSession, source: str) -> DataFrame:
+    from dexlens.streaming import jobs
+
+    work = scratch_path(spark, "stream_sandwiches")
+    target = f"{work}/alerts"
+    handler = jobs.SandwichAlerts(target)
+    trades, swaps = _streams(spark, source)
+    query = jobs.enrich_stream(trades, swaps, handler, f"{work}/checkpoint")
+    query.awaitTermination()
+    jobs.drain_windows(read_trades(spark, source), read_swaps(spark, source), query, handler)
+    return tables.read_or_empty(spark, target, mev_schema()).select(*mev.SANDWICH_COLUMNS)
+
+
+def mev_schema():
+    from pyspark.sql.types import LongType, StringType, StructField, StructType
+
+    types = {"slot": LongType(), "victim_tx_idx": LongType()}
+    return StructType([StructField(c, types.get(c, StringType())) for c in mev.SANDWICH_COLUMNS])
+
+
+def _first_trade_streams(spark: SparkSession, source: str, with_alerts: bool):
+    from dexlens import schemas
+    from dexlens.sources.tables import stream_table
+    from dexlens.streaming import jobs
+
+    work = scratch_path(spark, "stream_first_trades")
+    state, alerts = f"{work}/first_trades", (f"{work}/alerts" if with_alerts else None)
+    tables.init_state(read_first_trades(spark, source), state)
+    query = jobs.first_trades_stream(stream_table(spark, source, "swaps", schemas.SWAPS), state,
+                                     f"{work}/checkpoint", alerts)
+    query.awaitTermination()
+    jobs.drain_first_trades(read_swaps(spark, source), query, state, alerts)
+    return state, alerts
+
+
+def stream_first_trades(spark: SparkSession, source: str) -> DataFrame:
+    state, _ = _first_trade_streams(spark, source, with_alerts=False)
+    return tokens.listed_first_trades(tables.read_state(spark, state))
+
+
+def stream_new_token_alerts(spark: SparkSession, source: str) -> DataFrame:
+    _, alerts = _first_trade_streams(spark, source, with_alerts=True)
+    return spark.read.parquet(alerts).select("coin", "first_swap_time", "raydium_market_id", "quote_side_sol")
+
+
+def stream_minute_volume(spark: SparkSession, source: str) -> DataFrame:
+    from dexlens import schemas
+    from dexlens.sources.tables import stream_table
+    from dexlens.streaming import jobs
+
+    work = scratch_path(spark, "stream_minute_volume")
+    target = f"{work}/volume"
+    query = jobs.minute_volume_stream(stream_table(spark, source, "trades", schemas.TRADES), target,
+                                      f"{work}/checkpoint")
+    query.awaitTermination()
+    jobs.drain_minute_volume(read_trades(spark, source), query, target)
+    return spark.read.parquet(target).select("minute", "coin", "trades", "buys", "wallets", "sol_volume", "coin_volume")
+
+
+def stream_minute_prices(spark: SparkSession, source: str) -> DataFrame:
+    from dexlens import schemas
+    from dexlens.sources.tables import stream_table
+    from dexlens.streaming import jobs
+
+    work = scratch_path(spark, "stream_minute_prices")
+    state = f"{work}/prices"
+    query = jobs.price_stream(stream_table(spark, source, "candle_pages", schemas.CANDLE_PAGES, 4), state,
+                              f"{work}/quarantine", f"{work}/checkpoint")
+    query.awaitTermination()
+    return jobs.read_prices(spark, state)

@@ -49,6 +49,12 @@ def read_candle_pages(spark: SparkSession, location: str) -> DataFrame:
     return _read(spark, location, "candle_pages", schemas.CANDLE_PAGES)
 
 
+def as_stream_pattern(path: str) -> str:
+    """The path as a one-match glob, so a single file can be a stream source as well as a folder."""
+    path = path.rstrip("/")
+    return f"{path[:-1]}[{path[-1]}]"
+
+
 def stream_table(
     spark: SparkSession,
     location: str,
@@ -61,4 +67,4 @@ def stream_table(
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(table_path(location, name))
+    return reader.parquet(as_stream_pattern(table_path(location, name)))
