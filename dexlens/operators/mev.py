@@ -20,7 +20,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 MARKET = "raydium_market_id"
-BLOCK_WINDOW = Window.partitionBy(MARKET, "slot").orderBy("tx_idx", "transaction_id")
+
+
+def block_window():
+    """Trades of one pool and slot in chain order; the row key breaks ties."""
+    return Window.partitionBy(MARKET, "slot").orderBy("tx_idx", "transaction_id")
+
 
 SANDWICH_COLUMNS = [
     MARKET, "slot", "victim_tx_idx", "mev_type", "attacker_wallet", "victim_wallet",
@@ -29,11 +34,11 @@ SANDWICH_COLUMNS = [
 
 
 def _prev(c: str) -> Column:
-    return F.lag(c).over(BLOCK_WINDOW)
+    return F.lag(c).over(block_window())
 
 
 def _next(c: str) -> Column:
-    return F.lead(c).over(BLOCK_WINDOW)
+    return F.lead(c).over(block_window())
 
 
 def with_neighbours(df: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
@@ -85,8 +90,8 @@ def with_labels(df: DataFrame) -> DataFrame:
     n = with_neighbours(df)
     return n.withColumns(
         {
-            "_front": F.coalesce(F.lead("_victim").over(BLOCK_WINDOW), F.lit(False)),
-            "_back": F.coalesce(F.lag("_victim").over(BLOCK_WINDOW), F.lit(False)),
+            "_front": F.coalesce(F.lead("_victim").over(block_window()), F.lit(False)),
+            "_back": F.coalesce(F.lag("_victim").over(block_window()), F.lit(False)),
             "_back_type": F.col("prev_direction"),
         }
     )
@@ -152,8 +157,8 @@ def sandwich_chains(df: DataFrame) -> DataFrame:
     so the aggregation adds no shuffle.
     """
     n = with_neighbours(df)
-    n = n.withColumn("_start", F.col("_victim") & ~F.coalesce(F.lag("_victim", 2).over(BLOCK_WINDOW), F.lit(False)))
-    running = BLOCK_WINDOW.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    n = n.withColumn("_start", F.col("_victim") & ~F.coalesce(F.lag("_victim", 2).over(block_window()), F.lit(False)))
+    running = block_window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
     n = n.withColumn("_chain", F.sum(F.col("_start").cast("int")).over(running))
     order = F.array_sort(F.collect_list(F.struct("tx_idx", "direction")))
     return (

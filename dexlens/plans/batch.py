@@ -60,12 +60,17 @@ def price_table(pages: DataFrame, settings: Settings = Settings()) -> DataFrame:
     return bounded_broadcast(minute_prices(pages), PRICE_ROW_BYTES, settings.max_broadcast_bytes)
 
 
-def first_trade_table(dictionary: DataFrame, settings: Settings = Settings()) -> DataFrame:
-    """The first-trade dictionary, written to the shared checkpoint folder once, then size-checked.
-
-    Checkpointing completes the dictionary before enrichment and keeps its
-    aggregation over all swaps from running twice.
+def first_trade_table(dictionary: DataFrame, settings: Settings = Settings(),
+                      stored: DataFrame | None = None) -> DataFrame:
+    """The first-trade dictionary, size-checked for a broadcast join.
+
+    With ``stored`` (the state table the dictionary is read from, one or more rows
+    per coin) its row count bounds the dictionary. Otherwise the dictionary is
+    written to the shared checkpoint folder once, which completes it before
+    enrichment and keeps its aggregation over all swaps from running twice.
     """
+    if stored is not None:
+        return bounded_broadcast(dictionary, FIRST_TRADE_ROW_BYTES, settings.max_broadcast_bytes, max_rows=stored)
     checkpoint_root(dictionary.sparkSession)
     done = dictionary.checkpoint()
     return bounded_broadcast(done, FIRST_TRADE_ROW_BYTES, settings.max_broadcast_bytes)

@@ -74,7 +74,8 @@ def enrich_window(spark: SparkSession, source: str, target: str, state: str, sta
     inputs = load_inputs(spark, source)
     trades = time_window(inputs.trades, s, e, include_end)
     swaps = time_window(inputs.swaps, s, e, include_end)
-    dictionary = first_trade_table(listed_first_trades(read_state(spark, state)), settings)
+    stored = read_state(spark, state)
+    dictionary = first_trade_table(listed_first_trades(stored), settings, stored=stored)
     rows = enrich(trades, swaps, price_table(inputs.pages, settings), dictionary, settings.native_mint,
                   settings.token_decimals, settings.native_decimals, settings.local_zone)
     upper = e if include_end else e - dt.timedelta(seconds=1)
