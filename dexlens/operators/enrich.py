@@ -152,12 +152,19 @@ def enrich_before_mev(trades: DataFrame, swaps: DataFrame, prices: DataFrame, fi
 def enrich(trades: DataFrame, swaps: DataFrame, prices: DataFrame, first_trade_dict: DataFrame,
            native_mint: str = SOL_MINT, token_decimals: int = TOKEN_DECIMALS,
            native_decimals: int = NATIVE_DECIMALS, local_zone: str = LOCAL_ZONE) -> DataFrame:
-    """The 33-column enriched trade table (lazy)."""
+    """The 33-column enriched trade table (lazy).
+
+    Before the sandwich labels, rows are range-partitioned on ``slot``. That meets
+    the labels' need to see each (pool, slot) whole, so it replaces their hash
+    shuffle, and each task then holds a contiguous span of chain time: the
+    date-partitioned write opens one or two date folders per task instead of all
+    of them, and the ranges are balanced by sampling however busy a pool is.
+    """
     from dexlens.operators.mev import label_mev
 
     base = enrich_before_mev(trades, swaps, prices, first_trade_dict, native_mint,
                              token_decimals, native_decimals, local_zone)
-    return label_mev(base).select(*ENRICHED_COLUMNS)
+    return label_mev(base.repartitionByRange("slot")).select(*ENRICHED_COLUMNS)
 
 
 __all__ = [

@@ -21,27 +21,29 @@ from dexlens.schemas import TRADE_COLUMNS
 def trades_without_swap(trades: DataFrame, swaps: DataFrame, native_mint: str = SOL_MINT) -> DataFrame:
     """Distinct trades no normalized swap matches, and whether their slot has any matched swap.
 
-    ``slot_has_swaps`` tells a single lost swap (the slot's other trades matched)
-    from a whole lost slot.
+    ``slot_has_swaps`` tells a single lost swap (another trade of the slot has a
+    swap) from a whole lost slot. Each slot is reduced to the number of its trade
+    signatures that have swaps and the smallest and largest of them, so no pairs
+    of trades are formed.
     """
     t = distinct_trades(trades)
     norm = normalize_swaps(swaps, native_mint).where(F.col("direction").isNotNull())
     orphans = t.join(norm.select(*JOIN_KEY).distinct(), JOIN_KEY, "left_anti")
-    # Slots where some trade's signature appears among the swaps.
     swap_sigs = norm.select("signature").distinct()
-    covered = t.select("slot", "signature").join(swap_sigs, "signature", "left_semi").select(
-        "slot", F.col("signature").alias("covered_signature")
+    per_slot = (
+        t.select("slot", "signature")
+        .join(swap_sigs, "signature", "left_semi")
+        .groupBy("slot")
+        .agg(
+            F.countDistinct("signature").alias("_n"),
+            F.min("signature").alias("_lo"),
+            F.max("signature").alias("_hi"),
+        )
     )
-    per_slot = orphans.select("slot", "signature").join(covered, "slot", "left").groupBy("slot", "signature").agg(
-        F.max(
-            F.when(
-                F.col("covered_signature").isNotNull() & (F.col("covered_signature") != F.col("signature")), True
-            ).otherwise(False)
-        ).alias("slot_has_swaps")
-    )
-    return orphans.join(per_slot, ["slot", "signature"], "left").select(
+    other = (F.col("_n") >= 2) | ((F.col("_n") == 1) & (F.col("_lo") != F.col("signature")))
+    return orphans.join(per_slot, "slot", "left").select(
         "signature", "coin", "direction", "slot", "tx_idx", "block_time",
-        F.coalesce("slot_has_swaps", F.lit(False)).alias("slot_has_swaps"),
+        F.coalesce(other, F.lit(False)).alias("slot_has_swaps"),
     )
 
 

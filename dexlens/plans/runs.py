@@ -135,6 +135,7 @@ def _enriched(spark: SparkSession, source: str) -> DataFrame:
 
 
 def _base(spark: SparkSession, source: str) -> DataFrame:
+    """Enriched rows without the sandwich labels, for reports that do not use them."""
     return batch.enriched_base(batch.load_inputs(spark, source))
 
 
@@ -262,19 +263,19 @@ def direction_anomalies(spark: SparkSession, source: str) -> DataFrame:
 # Reports.
 
 def coin_daily_summary(spark: SparkSession, source: str) -> DataFrame:
-    return reports.coin_daily_summary(_enriched(spark, source))
+    return reports.coin_daily_summary(_base(spark, source))
 
 
 def top_coins_daily(spark: SparkSession, source: str) -> DataFrame:
-    return reports.top_coins_daily(_enriched(spark, source))
+    return reports.top_coins_daily(_base(spark, source))
 
 
 def market_minute_ohlc(spark: SparkSession, source: str) -> DataFrame:
-    return reports.market_minute_ohlc(_enriched(spark, source))
+    return reports.market_minute_ohlc(_base(spark, source))
 
 
 def pool_liquidity_daily(spark: SparkSession, source: str) -> DataFrame:
-    return reports.pool_liquidity_daily(_enriched(spark, source))
+    return reports.pool_liquidity_daily(_base(spark, source))
 
 
 def wallet_activity(spark: SparkSession, source: str) -> DataFrame:
@@ -304,11 +305,11 @@ def high_slippage_trades(spark: SparkSession, source: str) -> DataFrame:
 
 
 def price_impact_by_size(spark: SparkSession, source: str) -> DataFrame:
-    return reports.price_impact_by_size(_enriched(spark, source))
+    return reports.price_impact_by_size(_base(spark, source))
 
 
 def hourly_volume_rollup(spark: SparkSession, source: str) -> DataFrame:
-    return reports.hourly_volume_rollup(_enriched(spark, source))
+    return reports.hourly_volume_rollup(_base(spark, source))
 
 
 def gas_fee_stats(spark: SparkSession, source: str) -> DataFrame:
@@ -325,7 +326,7 @@ def approx_distinct_wallets(spark: SparkSession, source: str) -> DataFrame:
 
 
 def slippage_quantiles(spark: SparkSession, source: str) -> DataFrame:
-    return reports.slippage_quantiles(_enriched(spark, source))
+    return reports.slippage_quantiles(_base(spark, source))
 
 
 def heavy_hitter_wallets(spark: SparkSession, source: str) -> DataFrame:
