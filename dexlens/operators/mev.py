@@ -288,3 +288,41 @@ def victim_loss_estimate(enriched: DataFrame, pool_fee: float = 0.0025) -> DataF
         loss.alias("loss_sol"),
         (loss * F.col("sol_price")).alias("loss_usdt"),
     )
+
+
+def attacker_wallet_clusters(enriched: DataFrame) -> DataFrame:
+    """Attacker wallets grouped into likely operators.
+
+    Two attackers are linked by a hand-off: in one pool and block, the back leg of
+    one attacker's sandwich is followed directly by the front leg of another
+    attacker's sandwich (victims three rows apart). Back-to-back bundles from
+    different wallets in the same pool and block point to one operator rotating
+    wallets. Each sandwich is compared only with the next one in its block, so no
+    pairs are formed inside a block. Links chain: a cluster is a connected
+    component, and its id is its smallest wallet; a wallet without links is its
+    own cluster. One row per attacker wallet, with its own and its cluster's
+    sandwich counts.
+    """
+    from dexlens.functions.graph import connected_components
+
+    v = victim_rows(enriched).select(F.col("prev_signing_wallet").alias("attacker_wallet"), MARKET, "slot", "tx_idx")
+    by_block = Window.partitionBy(MARKET, "slot").orderBy("tx_idx")
+    handoffs = (
+        v.withColumns({"next_attacker": F.lead("attacker_wallet").over(by_block),
+                       "next_idx": F.lead("tx_idx").over(by_block)})
+        .where((F.col("next_idx") - F.col("tx_idx") == 3) & (F.col("next_attacker") != F.col("attacker_wallet")))
+        .select(F.concat_ws("|", F.col(MARKET), F.col("slot").cast("string"), F.col("tx_idx").cast("string")).alias("group"),
+                F.array("attacker_wallet", "next_attacker").alias("pair"))
+    )
+    links = handoffs.select(F.explode("pair").alias("member"), "group")
+    clusters = connected_components(links)
+    per_wallet = v.groupBy("attacker_wallet").agg(F.count(F.lit(1)).alias("sandwiches"))
+    joined = per_wallet.join(clusters, per_wallet["attacker_wallet"] == clusters["member"], "left").select(
+        "attacker_wallet", "sandwiches", F.coalesce("component", "attacker_wallet").alias("cluster_id")
+    )
+    per_cluster = joined.groupBy("cluster_id").agg(
+        F.count(F.lit(1)).alias("cluster_wallets"), F.sum("sandwiches").alias("cluster_sandwiches")
+    )
+    return joined.join(per_cluster, "cluster_id").select(
+        "attacker_wallet", "cluster_id", "cluster_wallets", "sandwiches", "cluster_sandwiches",
+    )
