@@ -277,6 +277,7 @@ def victim_loss_estimate(enriched: DataFrame, pool_fee: float = 0.0025) -> DataF
         "slot",
         F.col("tx_idx").alias("victim_tx_idx"),
         F.col("signature").alias("victim_signature"),
+        F.to_date("block_time").alias("block_date_utc"),
         F.col("direction").alias("mev_type"),
         F.col("signing_wallet").alias("victim_wallet"),
         F.col("prev_signing_wallet").alias("attacker_wallet"),
@@ -290,6 +291,25 @@ def victim_loss_estimate(enriched: DataFrame, pool_fee: float = 0.0025) -> DataF
     )
 
 
+def victim_loss_daily(enriched: DataFrame, pool_fee: float = 0.0025) -> DataFrame:
+    """Per UTC day and coin: sandwiched trades and the estimated loss of their victims.
+
+    ``estimated`` counts victims whose loss could be estimated (known reserves);
+    sums skip the others.
+    """
+    losses = victim_loss_estimate(enriched, pool_fee)
+    return (
+        losses.groupBy("block_date_utc", "coin")
+        .agg(
+            F.count(F.lit(1)).alias("victims"),
+            F.count("loss_sol").alias("estimated"),
+            F.sum("loss_sol").alias("loss_sol"),
+            F.sum("loss_usdt").alias("loss_usdt"),
+            F.sum("sol_amount").alias("victim_sol"),
+        )
+    )
+
+
 def attacker_wallet_clusters(enriched: DataFrame) -> DataFrame:
     """Attacker wallets grouped into likely operators.
 

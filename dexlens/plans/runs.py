@@ -218,6 +218,10 @@ def victim_loss_estimate(spark: SparkSession, source: str) -> DataFrame:
     return mev.victim_loss_estimate(_base(spark, source))
 
 
+def victim_loss_daily(spark: SparkSession, source: str) -> DataFrame:
+    return mev.victim_loss_daily(_base(spark, source))
+
+
 def attacker_wallet_clusters(spark: SparkSession, source: str) -> DataFrame:
     return mev.attacker_wallet_clusters(_matched(spark, source))
 

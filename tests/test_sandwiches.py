@@ -91,3 +91,22 @@ def test_input_order_does_not_matter(spark):
     a = sorted(mev.label_mev(df).collect())
     b = sorted(mev.label_mev(shuffled).collect())
     assert a == b
+
+
+def test_victim_loss_on_constant_product_pool(spark):
+    # Pool before the front leg: 100 SOL and 1,000,000 tokens. The victim buys
+    # 10,000 tokens for 1.2 SOL after the front-run; without it, and with a 0.25%
+    # fee, those tokens cost 100 * 10000 / ((1e6 - 10000) * 0.9975) SOL.
+    from pyspark.sql import functions as F
+
+    df = frame(spark, ["a:B", "v:B", "a:S"]).withColumns({
+        "sol_amount": F.lit(1.2), "coin_amount": F.lit(10000.0), "fee": F.lit(0.0), "sol_price": F.lit(200.0),
+        "usdt_amount": F.lit(240.0), "block_time": F.lit("2025-02-16 12:00:00").cast("timestamp"),
+        "base_pool_balance_before": F.lit(100.0), "quote_pool_balance_before": F.lit(1_000_000.0),
+    })
+    r = mev.victim_loss_estimate(df).first()
+    fair = 100 * 10000 / ((1_000_000 - 10000) * 0.9975)
+    assert abs(r.loss_sol - (1.2 - fair)) < 1e-12
+    assert abs(r.loss_usdt - (1.2 - fair) * 200) < 1e-9
+    d = mev.victim_loss_daily(df).first()
+    assert (d.victims, d.estimated) == (1, 1)
