@@ -53,6 +53,24 @@ def oriented_direction(native_mint: str = SOL_MINT) -> Column:
     )
 
 
+TWO_64 = 1 << 64
+TWO_63 = 1 << 63
+
+
+def signed(column: str | Column, unsigned: bool = False) -> Column:
+    """A 64-bit value as a signed long.
+
+    Sources that deliver unsigned 64-bit integers as ``decimal(20,0)`` set
+    ``unsigned``: values of 2**63 and above wrap around to negative, as a 64-bit
+    signed reading of the same bits does, before any magnitude is taken.
+    """
+    c = F.col(column) if isinstance(column, str) else column
+    if not unsigned:
+        return c
+    wrapped = F.when(c >= F.lit(str(TWO_63)).cast("decimal(20,0)"), c - F.lit(str(TWO_64)).cast("decimal(20,0)")).otherwise(c)
+    return wrapped.cast("long")
+
+
 def scale_factor(decimals: int) -> float:
     """10 ** -decimals as the exact double literal ``1e-<decimals>``."""
     return float(f"1e-{decimals}")

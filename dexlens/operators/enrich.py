@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dexlens.constants import LOCAL_ZONE, NATIVE_DECIMALS, SOL_MINT, TOKEN_DECIMALS
-from dexlens.functions.columns import ratio, row_key, scale
+from dexlens.functions.columns import ratio, row_key, scale, signed
 from dexlens.operators.normalize import JOIN_KEY, normalize_swaps, prepare_trades
 from dexlens.schemas import ENRICHED_COLUMNS, TRADE_COLUMNS
 
@@ -91,11 +91,21 @@ def value_columns():
     }
 
 
+AMOUNT_COLUMNS = ("coin_amount", "lamports", "provided_gas_fee", "provided_gas_limit", "fee", "consumed_gas")
+
+
 def add_metrics(df: DataFrame, token_decimals: int = TOKEN_DECIMALS,
                 native_decimals: int = NATIVE_DECIMALS) -> DataFrame:
-    """Units and pool prices of matched trades (no price table needed)."""
+    """Units and pool prices of matched trades (no price table needed).
+
+    Amount and gas columns delivered as unsigned ``decimal(20,0)`` are first read
+    as signed 64-bit values.
+    """
+    types = dict(df.dtypes)
+    unsigned = {c: signed(c, unsigned=True) for c in AMOUNT_COLUMNS if types.get(c, "").startswith("decimal")}
+    out = df.withColumns(unsigned) if unsigned else df
     raw = {c: F.col(c) for c in ("coin_amount", "lamports", "fee")}
-    out = df.withColumns({f"raw_{k}": v for k, v in raw.items()})
+    out = out.withColumns({f"raw_{k}": v for k, v in raw.items()})
     out = out.withColumns(scaled_columns(token_decimals, native_decimals))
     out = out.withColumns(price_columns())
     return out.withColumn("slippage_perc", slippage_column())

@@ -99,3 +99,28 @@ def test_half_open_windows(spark):
     c = time_window(df, "2025-02-14 12:10:00", "2025-02-14 12:15:00").count()
     assert (a, b, c) == (2, 4, 2)
     assert time_window(df, "2025-02-14 12:00:00", "2025-02-14 12:05:00", include_end=True).count() == 3
+
+
+def test_unsigned_amounts_wrap_before_magnitude(spark):
+    from decimal import Decimal
+
+    from dexlens.functions.columns import signed
+
+    df = spark.createDataFrame(
+        [(Decimal(18446744073709551611),), (Decimal(7),)], "v decimal(20,0)"
+    )
+    got = [r.m for r in df.select(F.abs(signed("v", unsigned=True)).alias("m")).collect()]
+    assert got == [5, 7]
+    row = {
+        "coin_amount": Decimal(18446744073709551611), "lamports": Decimal(3_000_000_000), "fee": Decimal(5000),
+        "provided_gas_fee": Decimal(1), "provided_gas_limit": Decimal(2), "consumed_gas": Decimal(3),
+        "base_pool_balance_before_corrected": 1, "base_pool_balance_after_corrected": 1,
+        "quote_pool_balance_before_corrected": 1, "quote_pool_balance_after_corrected": 1,
+    }
+    schema = ("coin_amount decimal(20,0), lamports decimal(20,0), fee decimal(20,0), provided_gas_fee decimal(20,0), "
+              "provided_gas_limit decimal(20,0), consumed_gas decimal(20,0), base_pool_balance_before_corrected long, "
+              "base_pool_balance_after_corrected long, quote_pool_balance_before_corrected long, "
+              "quote_pool_balance_after_corrected long")
+    r = add_metrics(spark.createDataFrame([row], schema)).first()
+    assert r.coin_amount == pytest.approx(5e-6, rel=1e-12)
+    assert r.sol_amount == pytest.approx(3.0, rel=1e-12)
