@@ -19,31 +19,27 @@ from dexlens.schemas import TRADE_COLUMNS
 
 
 def trades_without_swap(trades: DataFrame, swaps: DataFrame, native_mint: str = SOL_MINT) -> DataFrame:
-    """Distinct trades no normalized swap matches, and whether their slot has any matched swap.
+    """Distinct trades no normalized swap matches, and whether their slot still has swaps.
 
-    ``slot_has_swaps`` tells a single lost swap (another trade of the slot has a
-    swap) from a whole lost slot. Each slot is reduced to the number of its trade
-    signatures that have swaps and the smallest and largest of them, so no pairs
-    of trades are formed.
+    ``slot_has_swaps`` is true when another distinct trade row of the same slot has
+    its signature among the swaps (any pool, any direction): then a single swap was
+    lost, otherwise the whole slot. Each slot is reduced to its count of such rows,
+    so no pairs of trades are formed.
     """
     t = distinct_trades(trades)
     norm = normalize_swaps(swaps, native_mint).where(F.col("direction").isNotNull())
     orphans = t.join(norm.select(*JOIN_KEY).distinct(), JOIN_KEY, "left_anti")
-    swap_sigs = norm.select("signature").distinct()
+    swap_sigs = swaps.select("signature").distinct().withColumn("_has_swap", F.lit(True))
     per_slot = (
-        t.select("slot", "signature")
-        .join(swap_sigs, "signature", "left_semi")
+        t.join(swap_sigs, "signature", "left")
         .groupBy("slot")
-        .agg(
-            F.countDistinct("signature").alias("_n"),
-            F.min("signature").alias("_lo"),
-            F.max("signature").alias("_hi"),
-        )
+        .agg(F.count(F.when(F.col("_has_swap"), 1)).alias("_covered"))
     )
-    other = (F.col("_n") >= 2) | ((F.col("_n") == 1) & (F.col("_lo") != F.col("signature")))
-    return orphans.join(per_slot, "slot", "left").select(
+    keyed = orphans.join(swap_sigs, "signature", "left")
+    others = F.col("_covered") - F.when(F.col("_has_swap"), 1).otherwise(0)
+    return keyed.join(per_slot, "slot", "left").select(
         "signature", "coin", "direction", "slot", "tx_idx", "block_time",
-        F.coalesce(other, F.lit(False)).alias("slot_has_swaps"),
+        F.coalesce(others > 0, F.lit(False)).alias("slot_has_swaps"),
     )
 
 
@@ -100,7 +96,7 @@ def zero_reserve_swaps(swaps: DataFrame) -> DataFrame:
     bad = F.lit(False)
     for c in raw:
         bad = bad | F.coalesce(F.col(c) <= 0, F.lit(False))
-    return swaps.where(bad).select("signature", "raydium_market_id", "block_time", *raw).distinct()
+    return swaps.where(bad).distinct().select("signature", "raydium_market_id", "block_time", *raw)
 
 
 def reserve_continuity_breaks(trades: DataFrame, swaps: DataFrame, native_mint: str = SOL_MINT) -> DataFrame:
