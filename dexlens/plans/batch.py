@@ -55,9 +55,15 @@ class Settings:
     max_broadcast_bytes: int = DEFAULT_MAX_BROADCAST_BYTES
 
 
-def price_table(pages: DataFrame, settings: Settings = Settings()) -> DataFrame:
-    """Minute prices, broadcast when small enough (decoding the pages is cheap to repeat)."""
-    return bounded_broadcast(minute_prices(pages), PRICE_ROW_BYTES, settings.max_broadcast_bytes)
+def price_table(pages_or_prices: DataFrame, settings: Settings = Settings()) -> DataFrame:
+    """Minute prices, broadcast when small enough.
+
+    Takes stored candle pages (decoding them is cheap to repeat) or an already
+    decoded price table with columns ``minute`` and ``sol_price``.
+    """
+    cols = set(pages_or_prices.columns)
+    prices = pages_or_prices if {"minute", "sol_price"} <= cols else minute_prices(pages_or_prices)
+    return bounded_broadcast(prices, PRICE_ROW_BYTES, settings.max_broadcast_bytes)
 
 
 def first_trade_table(dictionary: DataFrame, settings: Settings = Settings(),

@@ -60,11 +60,13 @@ def add_new_tokens(spark: SparkSession, source: str, state: str, days: list[dt.d
 
 
 def enrich_window(spark: SparkSession, source: str, target: str, state: str, start, end,
-                  include_end: bool = False, settings: Settings = Settings()) -> DataFrame:
+                  include_end: bool = False, settings: Settings = Settings(),
+                  prices: DataFrame | None = None) -> DataFrame:
     """One cycle: update first trades, enrich ``[start, end)`` and append it; returns the rows appended.
 
     Only trades and swaps inside the range are read (the filter reaches the
-    Parquet scan); prices come from all stored candle pages.
+    Parquet scan); prices come from all stored candle pages, or from ``prices``
+    when a caller running many cycles has prepared them once.
     """
     s, e = _parse(start), _parse(end)
     days = range_days(s, e, include_end)
@@ -76,7 +78,9 @@ def enrich_window(spark: SparkSession, source: str, target: str, state: str, sta
     swaps = time_window(inputs.swaps, s, e, include_end)
     stored = read_state(spark, state)
     dictionary = first_trade_table(listed_first_trades(stored), settings, stored=stored)
-    rows = enrich(trades, swaps, price_table(inputs.pages, settings), dictionary, settings.native_mint,
+    if prices is None:
+        prices = price_table(inputs.pages, settings)
+    rows = enrich(trades, swaps, prices, dictionary, settings.native_mint,
                   settings.token_decimals, settings.native_decimals, settings.local_zone)
     upper = e if include_end else e - dt.timedelta(seconds=1)
     return append_new(rows, target, dates=days, time_range=(s.strftime(FORMAT), upper.strftime(FORMAT)))
@@ -94,9 +98,17 @@ def cycle_ranges(start, end, step: dt.timedelta) -> list[tuple[dt.datetime, dt.d
 
 def backfill(spark: SparkSession, source: str, target: str, state: str, start, end,
              step: dt.timedelta = dt.timedelta(days=1), settings: Settings = Settings()) -> DataFrame:
-    """Runs consecutive cycles over ``[start, end)`` in order; returns the table's content for the range."""
+    """Runs consecutive cycles over ``[start, end)`` in order; returns the table's content for the range.
+
+    The minute prices are decoded once, checkpointed, and shared by all cycles.
+    """
+    from dexlens.plans.tables import materialize
+    from dexlens.sources.candles import minute_prices
+
+    pages = load_inputs(spark, source).pages
+    prices = price_table(materialize(minute_prices(pages)), settings)
     for s, e in cycle_ranges(start, end, step):
-        enrich_window(spark, source, target, state, s, e, settings=settings)
+        enrich_window(spark, source, target, state, s, e, settings=settings, prices=prices)
     lo, hi = _parse(start), _parse(end)
     return read_or_empty(spark, target, ENRICHED).where(
         (F.col("block_time_utc") >= lo.strftime(FORMAT)) & (F.col("block_time_utc") < hi.strftime(FORMAT))

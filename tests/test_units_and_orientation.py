@@ -124,3 +124,12 @@ def test_unsigned_amounts_wrap_before_magnitude(spark):
     r = add_metrics(spark.createDataFrame([row], schema)).first()
     assert r.coin_amount == pytest.approx(5e-6, rel=1e-12)
     assert r.sol_amount == pytest.approx(3.0, rel=1e-12)
+
+
+def test_cluster_settings_scale_with_input():
+    from dexlens.session import cluster_settings
+
+    small = cluster_settings(10 * 1024**3)
+    big = cluster_settings(100 * 1024**4)
+    assert small["spark.sql.shuffle.partitions"] == "200"
+    assert int(big["spark.sql.shuffle.partitions"]) == 100 * 1024**4 // (256 * 1024**2)
