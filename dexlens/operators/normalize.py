@@ -11,10 +11,30 @@ from dexlens.constants import SOL_MINT
 from dexlens.functions.columns import coin_of, local_time_label, oriented_direction, oriented_reserves, time_label
 from dexlens.schemas import TRADE_COLUMNS
 
-# Trades meet swaps on these columns; both sides are hash-partitioned on them once,
-# so deduplication and the join share a single shuffle per side.
+# Trades meet swaps on these columns. Both sides are deduplicated by grouping on
+# them (see ``distinct_on_key``), so deduplication and the join share one shuffle.
 JOIN_KEY = ["signature", "coin", "direction"]
 
+
+def distinct_on_key(df: DataFrame, key: list[str]) -> DataFrame:
+    """Distinct rows of ``df``, hash-partitioned on ``key``, in one shuffle.
+
+    Rows are grouped by ``key`` and the rest of each row is gathered with
+    ``collect_set``, which merges inside every task before the shuffle: repeated
+    deliveries of a row collapse map-side however many copies there are, and
+    only one copy per task crosses the network. The result keeps the
+    partitioning on ``key``, so a later join or window on ``key`` does not
+    shuffle again. A group holds the distinct rows of one key, such as the legs
+    of one transaction.
+    """
+    rest = [c for c in df.columns if c not in key]
+    return (
+        df.groupBy(*key)
+        .agg(F.collect_set(F.struct(*rest)).alias("_rows"))
+        .select(*key, F.explode("_rows").alias("_r"))
+        .select(*[F.col(c) if c in key else F.col(f"_r.{c}").alias(c) for c in df.columns])
+    )
+
 NORMALIZED_SWAP_COLUMNS = [
     "signature",
     "coin",
@@ -53,22 +73,19 @@ def normalize_swaps(swaps: DataFrame, native_mint: str = SOL_MINT) -> DataFrame:
     The eight output columns are the row's identity: copies that differ only in
     ``block_time`` (re-indexed deliveries) collapse into one row.
     """
-    return (
-        swaps.select(
-            "signature",
-            coin_of(native_mint=native_mint).alias("coin"),
-            "raydium_market_id",
-            oriented_direction(native_mint).alias("direction"),
-            *oriented_reserves(native_mint),
-        )
-        .repartition(*JOIN_KEY)
-        .dropDuplicates()
+    oriented = swaps.select(
+        "signature",
+        coin_of(native_mint=native_mint).alias("coin"),
+        "raydium_market_id",
+        oriented_direction(native_mint).alias("direction"),
+        *oriented_reserves(native_mint),
     )
+    return distinct_on_key(oriented, JOIN_KEY)
 
 
 def distinct_trades(trades: DataFrame) -> DataFrame:
-    """Distinct raw trade rows (all 13 columns compared), hash-partitioned on the join key."""
-    return trades.select(*TRADE_COLUMNS).repartition(*JOIN_KEY).dropDuplicates()
+    """Distinct raw trade rows (all 13 columns compared, NULLs equal), hash-partitioned on the join key."""
+    return distinct_on_key(trades.select(*TRADE_COLUMNS), JOIN_KEY)
 
 
 def prepare_trades(trades: DataFrame, local_zone: str | None = None) -> DataFrame:
