@@ -361,7 +361,7 @@ def stream_enriched(spark: SparkSession, source: str) -> DataFrame:
     state, target = f"{work}/first_trades", f"{work}/enriched"
     inputs = batch.load_inputs(spark, source)
     tables.init_state(inputs.known, state)
-    handler = jobs.EnrichWindows(batch.price_table(inputs.pages), state, target)
+    handler = jobs.EnrichWindows(lambda: batch.price_table(read_candle_pages(spark, source)), state, target)
     trades, swaps = _streams(spark, source)
     query = jobs.enrich_stream(trades, swaps, handler, f"{work}/checkpoint")
     query.awaitTermination()
