@@ -63,8 +63,13 @@ def victim_rows(df: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     return with_neighbours(df, carry).where("_victim")
 
 
-def find_sandwiches(df: DataFrame, ordered: bool = False) -> DataFrame:
-    """One row per sandwich: pool, slot, victim index, type, wallets and the three signatures."""
+def find_sandwiches(df: DataFrame, ordered: bool = False, with_date: bool = False) -> DataFrame:
+    """One row per sandwich: pool, slot, victim index, type, wallets and the three signatures.
+
+    ``ordered`` sorts the listing by pool, slot and index; ``with_date`` adds the
+    victim's UTC date as ``block_date_utc``.
+    """
+    date = [F.to_date("block_time").alias("block_date_utc")] if with_date else []
     out = victim_rows(df).select(
         MARKET,
         "slot",
@@ -75,6 +80,7 @@ def find_sandwiches(df: DataFrame, ordered: bool = False) -> DataFrame:
         F.col("prev_signature").alias("front_signature"),
         F.col("signature").alias("victim_signature"),
         F.col("next_signature").alias("back_signature"),
+        *date,
     )
     return out.orderBy(MARKET, "slot", "victim_tx_idx") if ordered else out
 

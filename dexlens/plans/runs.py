@@ -383,10 +383,12 @@ def stream_sandwich_alerts(spark: SparkSession, source: str) -> DataFrame:
 
 
 def mev_schema():
-    from pyspark.sql.types import LongType, StringType, StructField, StructType
+    """Schema of the stored sandwich alerts: the listing's columns and the victim's UTC date."""
+    from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
     types = {"slot": LongType(), "victim_tx_idx": LongType()}
-    return StructType([StructField(c, types.get(c, StringType())) for c in mev.SANDWICH_COLUMNS])
+    fields = [StructField(c, types.get(c, StringType())) for c in mev.SANDWICH_COLUMNS]
+    return StructType(fields + [StructField("block_date_utc", DateType())])
 
 
 def _first_trade_streams(spark: SparkSession, source: str, with_alerts: bool):

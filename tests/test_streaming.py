@@ -69,7 +69,8 @@ def test_minute_volume_stream_equals_batch(spark):
     q = jobs.minute_volume_stream(stream_table(spark, source, "trades", schemas.TRADES), f"{work}/v", f"{work}/cp")
     q.awaitTermination()
     jobs.drain_minute_volume(trades, q, f"{work}/v")
-    got = rows_of_spark(spark.read.parquet(f"{work}/v"))
+    cols = ["minute", "coin", "trades", "buys", "wallets", "sol_volume", "coin_volume"]
+    got = rows_of_spark(spark.read.parquet(f"{work}/v").select(*cols))
     want = rows_of_spark(jobs.minute_volume(trades.distinct()))
     assert_same(got, want, "minute volume")
 
