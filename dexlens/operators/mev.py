@@ -227,6 +227,22 @@ PROFIT_COLUMNS = [
 ]
 
 
+def sandwich_pool_daily(enriched: DataFrame) -> DataFrame:
+    """Per UTC day and pool: sandwiches, distinct attackers and victims, victims' USDT and attackers' gain."""
+    return (
+        sandwich_profit(enriched)
+        .groupBy(F.to_date("block_time").alias("block_date_utc"), MARKET)
+        .agg(
+            F.count(F.lit(1)).alias("sandwiches"),
+            F.countDistinct("attacker_wallet").alias("attackers"),
+            F.countDistinct("victim_wallet").alias("victims"),
+            F.sum("victim_usdt").alias("victim_usdt"),
+            F.sum("net_sol").alias("attacker_net_sol"),
+            F.sum("net_usdt").alias("attacker_net_usdt"),
+        )
+    )
+
+
 def attacker_summary(enriched: DataFrame) -> DataFrame:
     """Attackers ranked by sandwiches, then by net SOL gain (dense rank over all attackers)."""
     from dexlens.functions.ranking import global_dense_rank

@@ -206,6 +206,10 @@ def sandwich_profit(spark: SparkSession, source: str) -> DataFrame:
     return mev.sandwich_profit(_base(spark, source)).select(*mev.PROFIT_COLUMNS)
 
 
+def sandwich_pool_daily(spark: SparkSession, source: str) -> DataFrame:
+    return mev.sandwich_pool_daily(_base(spark, source))
+
+
 def attacker_summary(spark: SparkSession, source: str) -> DataFrame:
     return mev.attacker_summary(_base(spark, source))
 
