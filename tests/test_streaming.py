@@ -92,3 +92,28 @@ def test_first_trade_stream_restart_adds_no_coin_twice(spark):
     assert coins and len(coins) == len(set(coins))
     known = {r.coin for r in inputs.known.collect()}
     assert not set(coins) & known
+
+
+def test_price_stream_restart_and_repeated_pages(spark):
+    from dexlens.sources.candles import minute_prices
+
+    source = sf("sf0.001")
+    pages = batch.load_inputs(spark, source).pages
+    work = scratch_path(spark, "price_test")
+    pin, state, quarantine, cp = f"{work}/in/candle_pages", f"{work}/prices", f"{work}/quarantine", f"{work}/cp"
+    first = pages.where(F.col("page_id") % 2 == 0)
+    _write(first, pin)
+
+    def run():
+        jobs.price_stream(stream_table(spark, pin, "candle_pages", schemas.CANDLE_PAGES), state, quarantine,
+                          cp).awaitTermination()
+
+    run()
+    _write(pages.where(F.col("page_id") % 2 == 1), pin)
+    run()
+    _write(first, pin)  # the same responses stored a second time
+    run()
+    got = rows_of_spark(jobs.read_prices(spark, state))
+    assert_same(got, rows_of_spark(minute_prices(pages)), "minute prices")
+    q = spark.read.parquet(quarantine)
+    assert q.count() == q.select("page_id").distinct().count() > 0
