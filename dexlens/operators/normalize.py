@@ -24,8 +24,9 @@ def distinct_on_key(df: DataFrame, key: list[str]) -> DataFrame:
     deliveries of a row collapse map-side however many copies there are, and
     only one copy per task crosses the network. The result keeps the
     partitioning on ``key``, so a later join or window on ``key`` does not
-    shuffle again. A group holds the distinct rows of one key, such as the legs
-    of one transaction.
+    shuffle again. With ``key`` starting with a transaction signature, a group
+    holds the distinct rows of one transaction's legs, so it stays small however
+    busy a coin or pool is.
     """
     rest = [c for c in df.columns if c not in key]
     return (
@@ -35,6 +36,7 @@ def distinct_on_key(df: DataFrame, key: list[str]) -> DataFrame:
         .select(*[F.col(c) if c in key else F.col(f"_r.{c}").alias(c) for c in df.columns])
     )
 
+
 NORMALIZED_SWAP_COLUMNS = [
     "signature",
     "coin",
