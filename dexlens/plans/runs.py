@@ -162,8 +162,9 @@ def incremental_append(spark: SparkSession, source: str) -> DataFrame:
     """Two overlapping cycles into one table; the final table holds every row once."""
     target, state = scratch_path(spark, "enriched"), scratch_path(spark, "first_trades")
     tables.init_state(read_first_trades(spark, source), state)
+    prices = batch.price_table(tables.materialize(candles.minute_prices(read_candle_pages(spark, source))))
     for start, end in EXAMPLE_OVERLAP:
-        cycles.enrich_window(spark, source, target, state, start, end)
+        cycles.enrich_window(spark, source, target, state, start, end, prices=prices)
     return batch.read_enriched(spark, target)
 
 
