@@ -6,7 +6,7 @@ WITH pairs AS (
 ),
 ranked AS (
   SELECT *, row_number() OVER (PARTITION BY raydium_market_id ORDER BY n DESC, base_coin, quote_coin) AS rn,
-         sum(n) OVER (PARTITION BY raydium_market_id) AS swaps,
+         CAST(sum(n) OVER (PARTITION BY raydium_market_id) AS BIGINT) AS swaps,
          min(first_time) OVER (PARTITION BY raydium_market_id) AS f,
          max(last_time) OVER (PARTITION BY raydium_market_id) AS l
   FROM pairs

@@ -9,7 +9,7 @@ early AS (
   WHERE CAST(e.block_time_utc AS TIMESTAMP) >= l.first_ts AND CAST(e.block_time_utc AS TIMESTAMP) < l.first_ts + INTERVAL 24 HOURS
   GROUP BY l.coin
 )
-SELECT l.token_first_trade_dt, count(*) AS launches, count(e.rows_24h) AS traded, coalesce(sum(e.rows_24h), 0) AS rows_24h,
-       sum(e.usdt_24h) AS usdt_24h, coalesce(sum(e.victims), 0) AS sandwiched_24h
+SELECT l.token_first_trade_dt, count(*) AS launches, count(e.rows_24h) AS traded, CAST(coalesce(sum(e.rows_24h), 0) AS BIGINT) AS rows_24h,
+       sum(e.usdt_24h) AS usdt_24h, CAST(coalesce(sum(e.victims), 0) AS BIGINT) AS sandwiched_24h
 FROM launch l LEFT JOIN early e ON e.coin = l.coin
 GROUP BY l.token_first_trade_dt
