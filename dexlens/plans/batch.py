@@ -108,8 +108,18 @@ def build_enriched(inputs: Inputs, dictionary: DataFrame | None = None, settings
 
 
 def write_enriched(df: DataFrame, target: str, mode: str = "overwrite") -> None:
-    """Writes enriched rows partitioned by UTC date."""
-    df.select(*ENRICHED_COLUMNS).write.mode(mode).partitionBy("block_date_utc").parquet(target)
+    """Writes enriched rows partitioned by UTC date, in chain order inside each file.
+
+    The writer sorts each task's rows by date anyway; adding slot and index keeps
+    row groups in time order, so later reads filtered on time skip most of them.
+    """
+    (
+        df.select(*ENRICHED_COLUMNS)
+        .sortWithinPartitions("block_date_utc", "slot", "tx_idx")
+        .write.mode(mode)
+        .partitionBy("block_date_utc")
+        .parquet(target)
+    )
 
 
 def read_enriched(spark: SparkSession, target: str) -> DataFrame:

@@ -63,7 +63,13 @@ def append_new(batch: DataFrame, target: str, dates: list[dt.date] | None = None
         F.col(DATE).isin(dates) & F.col("block_time_utc").between(time_range[0], time_range[1])
     )
     fresh = materialize(unique.join(stored.select(DATE, KEY), [DATE, KEY], "left_anti"))
-    fresh.select(*ENRICHED_COLUMNS).write.mode("append").partitionBy(DATE).parquet(target)
+    (
+        fresh.select(*ENRICHED_COLUMNS)
+        .sortWithinPartitions(DATE, "slot", "tx_idx")
+        .write.mode("append")
+        .partitionBy(DATE)
+        .parquet(target)
+    )
     return fresh.select(*ENRICHED_COLUMNS)
 
 
@@ -71,6 +77,7 @@ def replace_dates(rows: DataFrame, target: str) -> None:
     """Overwrites the date partitions present in ``rows``; other dates stay as they were."""
     (
         rows.select(*ENRICHED_COLUMNS)
+        .sortWithinPartitions(DATE, "slot", "tx_idx")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(DATE)
