@@ -5,6 +5,8 @@
     backfill --source S --target T --state F --start A --end B [--step-hours H]
     rebuild  --source S --target T --dates 2025-02-16,2025-02-17
     report   NAME --source S --out O                         any job of dexlens.plans.runs, written as Parquet
+    stream   --source S --target T --state F --checkpoint C [--once]
+             enrich from the trade and swap streams; --once reads what is there, drains and stops
 
 The session comes from ``SparkSession.builder.getOrCreate()``, so cluster settings
 are taken from spark-submit or spark-defaults.
@@ -44,6 +46,10 @@ def main(argv: list[str] | None = None) -> None:
             c.add_argument("--step-hours", type=float, default=24.0)
         if name == "rebuild":
             c.add_argument("--dates", required=True)
+    st = sub.add_parser("stream")
+    for opt in ("--source", "--target", "--state", "--checkpoint"):
+        st.add_argument(opt, required=True)
+    st.add_argument("--once", action="store_true")
     r = sub.add_parser("report")
     r.add_argument("name", choices=sorted(_jobs()))
     r.add_argument("--source", required=True)
@@ -51,7 +57,7 @@ def main(argv: list[str] | None = None) -> None:
     args = p.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"dexlens-{args.command}").getOrCreate()
-    if args.command in ("cycle", "backfill"):
+    if args.command in ("cycle", "backfill", "stream"):
         stored = tables.read_state(spark, args.state)
         if stored.limit(1).count() == 0:
             tables.init_state(read_first_trades(spark, args.source), args.state)
@@ -64,9 +70,31 @@ def main(argv: list[str] | None = None) -> None:
                         step=dt.timedelta(hours=args.step_hours))
     elif args.command == "rebuild":
         cycles.rebuild_days(spark, args.source, args.target, args.dates.split(","))
+    elif args.command == "stream":
+        _stream(spark, args)
     else:
         _jobs()[args.name](spark, args.source).write.mode("overwrite").parquet(args.out)
 
 
+def _stream(spark: SparkSession, args) -> None:
+    from dexlens import schemas
+    from dexlens.sources import read_candle_pages
+    from dexlens.sources.tables import stream_table
+    from dexlens.streaming import jobs
+
+    handler = jobs.EnrichWindows(lambda: batch.price_table(read_candle_pages(spark, args.source)), args.state, args.target)
+    query = jobs.enrich_stream(
+        stream_table(spark, args.source, "trades", schemas.TRADES),
+        stream_table(spark, args.source, "swaps", schemas.SWAPS),
+        handler,
+        args.checkpoint,
+        available_now=args.once,
+    )
+    query.awaitTermination()
+    if args.once:
+        inputs = batch.load_inputs(spark, args.source)
+        jobs.drain_windows(inputs.trades, inputs.swaps, query, handler)
+
+
 if __name__ == "__main__":
     main()
