@@ -47,3 +47,14 @@ def test_join_sides_shuffle_once_and_labels_once(spark):
 def test_no_python_in_the_enrichment(spark):
     text = plan(batch.build_enriched(batch.load_inputs(spark, sf("sf0.001"))))
     assert "EvalPython" not in text and "PythonUDF" not in text
+
+
+def test_shuffle_join_beyond_the_broadcast_bound_gives_the_same_rows(spark):
+    from dexlens.plans.batch import Settings
+
+    inputs = batch.load_inputs(spark, sf("sf0.001"))
+    small = batch.build_enriched(inputs, settings=Settings(max_broadcast_bytes=1))
+    default = batch.build_enriched(inputs)
+    assert "strategy=broadcast" not in small._jdf.queryExecution().logical().toString()
+    assert "strategy=broadcast" in default._jdf.queryExecution().logical().toString()
+    assert sorted(small.collect()) == sorted(default.collect())
