@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 _WITH_SPACE = re.compile(r" ?[^ \t\n\r\f\v]+|[ \t\n\r\f\v]+(?![^ \t\n\r\f\v])|[ \t\n\r\f\v]+")
 _WITHOUT_SPACE = re.compile(r"[^ \t\n\r\f\v]+")
 #: Other characters that count as white space; a text that has one is encoded in one piece.
-_OTHER_SPACE = re.compile("[\\x1c-\\x1f\\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000]")
+_OTHER_SPACE = re.compile(r"[\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
 CACHED_PIECES = 400_000
 
 

@@ -100,11 +100,22 @@ def clean_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", max
     Returns ``doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
     base_failed, kept, lost_percent, clean_text``. Other columns of ``docs`` are ignored.
     """
+    return _judged(docs, doc_id, text, max_lost_percent).drop("row")
+
+
+def clean_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", max_lost_percent: int = MAX_LOST_PERCENT) -> DataFrame:
+    """The rows of ``docs`` that pass both gates, with all their columns and ``text`` freed of failing lines."""
+    kept = _judged(docs, doc_id, text, max_lost_percent).where("kept")
+    return kept.select(*[F.col("clean_text").alias(c) if c == text else F.col("row")[c].alias(c) for c in docs.columns])
+
+
+def _judged(docs: DataFrame, doc_id: str, text: str, max_lost_percent: int) -> DataFrame:
     raw = F.coalesce(F.col(text), F.lit(""))
-    rows = docs.select(F.col(doc_id).alias("doc_id"), raw.alias("body"), words_of(F.col(text)).alias("words"))
+    row = F.struct(*[F.col(c) for c in docs.columns if c != text], F.lit(1).alias("_"))
+    rows = docs.select(F.col(doc_id).alias("doc_id"), row.alias("row"), raw.alias("body"), words_of(F.col(text)).alias("words"))
     rows = with_repeated_words(rows.withColumn("n_words", F.size("words").cast("long")))
     rows = rows.withColumn("lines", F.split("body", "\n")).select(
-        "doc_id", "n_words", "n_repeat_words", "lines",
+        "doc_id", "row", "n_words", "n_repeat_words",
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
         F.regexp_count("body", F.lit("[#*$%&|<>]")).cast("long").alias("n_symbols"),
         F.filter("lines", has_word).alias("full_lines"),
@@ -112,7 +123,7 @@ def clean_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", max
     )
     length = lambda lines: F.length(F.array_join(lines, ""))
     rows = rows.select(
-        "doc_id", "n_words", "word_chars", "n_symbols",
+        "doc_id", "row", "n_words", "word_chars", "n_symbols",
         (F.size("full_lines") - F.size(F.array_distinct("full_lines"))).cast("long").alias("n_dup_lines"), "n_repeat_words",
         F.array_join("good_lines", "\n").alias("clean_text"),
         (100 - 100 * length(F.filter("good_lines", has_word)) / F.greatest(length("full_lines"), F.lit(1))).alias("lost_percent"),
@@ -121,5 +132,5 @@ def clean_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", max
     return rows.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         failed.alias("base_failed"), (~failed & (F.col("lost_percent") <= max_lost_percent)).alias("kept"),
-        "lost_percent", "clean_text",
+        "lost_percent", "clean_text", "row",
     )
