@@ -129,8 +129,10 @@ def _judged(docs: DataFrame, doc_id: str, text: str, max_lost_percent: int) -> D
         (100 - 100 * length(F.filter("good_lines", has_word)) / F.greatest(length("full_lines"), F.lit(1))).alias("lost_percent"),
     )
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
+    # Always true; it keeps a filter on the verdict above these steps, where below them it would repeat them all.
+    once = F.monotonically_increasing_id() >= 0
     return rows.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-        failed.alias("base_failed"), (~failed & (F.col("lost_percent") <= max_lost_percent)).alias("kept"),
+        failed.alias("base_failed"), (once & ~failed & (F.col("lost_percent") <= max_lost_percent)).alias("kept"),
         "lost_percent", "clean_text", "row",
     )

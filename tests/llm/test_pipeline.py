@@ -2,7 +2,8 @@ import corpus_pipeline
 
 
 def prose(k, n=70):
-    return "\n".join(" ".join(f"w{chr(97 + (i * 7 + k) % 26)}{chr(97 + (i * k) % 26)}{chr(97 + i % 26)}" for i in range(at, at + 10)) + "." for at in range(0, n, 10))
+    word = lambda i: chr(97 + k) + chr(97 + i // 26) + chr(97 + i % 26)
+    return "\n".join(" ".join(map(word, range(at, at + 10))) + "." for at in range(0, n, 10))
 
 
 def test_stages_keep_one_of_each_group_and_all_clean_documents(spark):
