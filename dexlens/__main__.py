@@ -49,7 +49,8 @@ def main(argv: list[str] | None = None) -> None:
     st = sub.add_parser("stream")
     for opt in ("--source", "--target", "--state", "--checkpoint"):
         st.add_argument(opt, required=True)
-    st.add_argument("--once", action="store_true")
+    st.add_argument("--once", action="store_true", help="stop at the end of the stored input")
+    st.add_argument("--finished", action="store_true", help="with --once: no more input follows, so also process the last windows")
     r = sub.add_parser("report")
     r.add_argument("name", choices=sorted(_jobs()))
     r.add_argument("--source", required=True)
@@ -91,7 +92,7 @@ def _stream(spark: SparkSession, args) -> None:
         available_now=args.once,
     )
     query.awaitTermination()
-    if args.once:
+    if args.once and args.finished:
         inputs = batch.load_inputs(spark, args.source)
         jobs.drain_windows(inputs.trades, inputs.swaps, query, handler)
 

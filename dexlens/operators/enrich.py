@@ -145,18 +145,19 @@ def join_first_trades(df: DataFrame, first_trade_dict: DataFrame) -> DataFrame:
     return df.join(d, "coin", "left")
 
 
-def enrich_before_mev(trades: DataFrame, swaps: DataFrame, prices: DataFrame, first_trade_dict: DataFrame,
+def enrich_before_mev(trades: DataFrame, swaps: DataFrame, prices: DataFrame, first_trade_dict: DataFrame | None,
                       native_mint: str = SOL_MINT, token_decimals: int = TOKEN_DECIMALS,
                       native_decimals: int = NATIVE_DECIMALS, local_zone: str = LOCAL_ZONE) -> DataFrame:
     """All enriched columns except the three sandwich labels, plus helper columns.
 
     Callers decide how ``prices`` and ``first_trade_dict`` are joined (broadcast
-    behind a size check, see ``dexlens.functions.joins``).
+    behind a size check, see ``dexlens.functions.joins``). Without a
+    ``first_trade_dict`` the two first-trade columns are left out.
     """
     m = matched_trades(trades, swaps, native_mint, local_zone)
     m = add_metrics(m, token_decimals, native_decimals)
     m = add_values(m, prices)
-    return join_first_trades(m, first_trade_dict)
+    return m if first_trade_dict is None else join_first_trades(m, first_trade_dict)
 
 
 def enrich(trades: DataFrame, swaps: DataFrame, prices: DataFrame, first_trade_dict: DataFrame,

@@ -19,22 +19,12 @@ JOIN_KEY = ["signature", "coin", "direction"]
 def distinct_on_key(df: DataFrame, key: list[str]) -> DataFrame:
     """Distinct rows of ``df``, hash-partitioned on ``key``, in one shuffle.
 
-    Rows are grouped by ``key`` and the rest of each row is gathered with
-    ``collect_set``, which merges inside every task before the shuffle: repeated
-    deliveries of a row collapse map-side however many copies there are, and
-    only one copy per task crosses the network. The result keeps the
-    partitioning on ``key``, so a later join or window on ``key`` does not
-    shuffle again. With ``key`` starting with a transaction signature, a group
-    holds the distinct rows of one transaction's legs, so it stays small however
+    Few rows repeat, so nothing is merged before the shuffle. The partitioning on
+    ``key`` serves both the deduplication and a later join or window on ``key``.
+    With ``key`` starting with a transaction signature, rows spread evenly however
     busy a coin or pool is.
     """
-    rest = [c for c in df.columns if c not in key]
-    return (
-        df.groupBy(*key)
-        .agg(F.collect_set(F.struct(*rest)).alias("_rows"))
-        .select(*key, F.explode("_rows").alias("_r"))
-        .select(*[F.col(c) if c in key else F.col(f"_r.{c}").alias(c) for c in df.columns])
-    )
+    return df.repartition(*key).dropDuplicates()
 
 
 NORMALIZED_SWAP_COLUMNS = [

@@ -44,14 +44,15 @@ def trades_without_swap(trades: DataFrame, swaps: DataFrame, native_mint: str =
 
 
 def swaps_without_trade(trades: DataFrame, swaps: DataFrame, native_mint: str = SOL_MINT) -> DataFrame:
-    """Distinct normalized SOL-pair swaps whose (signature, coin, direction) matches no trade."""
+    """Distinct normalized SOL-pair swaps whose (signature, coin, direction) matches no trade.
+
+    Swaps that differ only in their reserves are different swaps, so each has a row.
+    """
     sol = F.lit(native_mint)
     sol_pairs = swaps.where((F.col("base_coin") == sol) | (F.col("quote_coin") == sol))
-    norm = normalize_swaps(sol_pairs, native_mint).select("signature", "coin", "raydium_market_id", "direction")
+    norm = normalize_swaps(sol_pairs, native_mint)
     keys = trades.select(*JOIN_KEY).distinct()
-    return norm.join(keys, JOIN_KEY, "left_anti").distinct().select(
-        "signature", "coin", "raydium_market_id", "direction"
-    )
+    return norm.join(keys, JOIN_KEY, "left_anti").select("signature", "coin", "raydium_market_id", "direction")
 
 
 def multi_swap_keys(trades: DataFrame, swaps: DataFrame, native_mint: str = SOL_MINT) -> DataFrame:

@@ -24,6 +24,11 @@ def oracle_names() -> list[str]:
     return sorted(p.stem for p in ROOT.rglob("*.sql") if p.stem != "enriched_rows")
 
 
+def starts_from_normalized_swaps(name: str) -> bool:
+    """Whether the statement also reads the view ``norm``, which holds the result of ``normalize_swaps``."""
+    return SHARED in _find(name).read_text()
+
+
 def oracle_sql(name: str) -> str | None:
     """The DuckDB statement for query ``name``, or None when it has none."""
     path = _find(name)

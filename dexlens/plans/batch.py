@@ -83,11 +83,13 @@ def first_trade_table(dictionary: DataFrame, settings: Settings = Settings(),
 
 
 def enriched_base(inputs: Inputs, settings: Settings = Settings()) -> DataFrame:
-    """Enriched rows before the sandwich labels, with helper columns (lazy)."""
+    """Enriched rows without sandwich labels and first trades, with helper columns (lazy).
+
+    Most reports use no first trades, and their table takes a scan of all swaps.
+    """
     prices = price_table(inputs.pages, settings)
-    dictionary = first_trade_table(replay_first_trade_dict(inputs.swaps, inputs.known, settings.native_mint), settings)
     return enrich_before_mev(
-        inputs.trades, inputs.swaps, prices, dictionary, settings.native_mint,
+        inputs.trades, inputs.swaps, prices, None, settings.native_mint,
         settings.token_decimals, settings.native_decimals, settings.local_zone,
     )
 

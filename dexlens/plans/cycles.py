@@ -21,6 +21,7 @@ from dexlens.plans.tables import (
     DATE,
     append_first_trades,
     append_new,
+    clear_dates,
     read_state,
     replace_dates,
 )
@@ -126,29 +127,32 @@ def input_span(spark: SparkSession, source: str) -> tuple[dt.datetime, dt.dateti
 
 
 def rebuild_days(spark: SparkSession, source: str, target: str, dates: list[str | dt.date],
-                 swap_margin: dt.timedelta = dt.timedelta(minutes=1), settings: Settings = Settings()) -> DataFrame:
+                 settings: Settings = Settings()) -> DataFrame:
     """Recomputes whole UTC days and replaces exactly those date partitions of ``target``.
 
-    Trades are read for the listed days only; swaps with a small margin, so a
-    re-delivered swap stamped a second later still matches. First-trade columns
-    come from the stored table replayed over all swaps. Rerunning gives the same
-    content. Returns the table's content for the listed dates.
+    Trades are read for the listed days only, and matched with every swap that has
+    one of their signatures, whatever its time. First-trade columns come from the
+    stored table replayed over all swaps. A listed date without trades ends up
+    empty. Rerunning gives the same content, which is returned.
     """
     days = sorted({dt.date.fromisoformat(str(d)) for d in dates})
     inputs = load_inputs(spark, source)
 
-    def on_days(df: DataFrame, margin: dt.timedelta) -> DataFrame:
+    def on_days(df: DataFrame) -> DataFrame:
         cond = F.lit(False)
         for d in days:
-            lo = dt.datetime.combine(d, dt.time()) - margin
-            hi = dt.datetime.combine(d + dt.timedelta(days=1), dt.time()) + margin
+            lo = dt.datetime.combine(d, dt.time())
+            hi = dt.datetime.combine(d + dt.timedelta(days=1), dt.time())
             cond = cond | ((F.col("block_time") >= F.lit(lo.strftime(FORMAT)).cast("timestamp"))
                            & (F.col("block_time") < F.lit(hi.strftime(FORMAT)).cast("timestamp")))
         return df.where(cond)
 
     dictionary = first_trade_table(replay_first_trade_dict(inputs.swaps, inputs.known, settings.native_mint), settings)
-    rows = enrich(on_days(inputs.trades, dt.timedelta(0)), on_days(inputs.swaps, swap_margin),
-                  price_table(inputs.pages, settings), dictionary, settings.native_mint,
+    trades = on_days(inputs.trades)
+    swaps = inputs.swaps.join(trades.select("signature").distinct(), "signature", "left_semi")
+    rows = enrich(trades, swaps, price_table(inputs.pages, settings), dictionary, settings.native_mint,
                   settings.token_decimals, settings.native_decimals, settings.local_zone)
     replace_dates(rows, target)
+    filled = {r[0] for r in trades.select(F.to_date("block_time")).distinct().collect()}
+    clear_dates(spark, target, [d for d in days if d not in filled])
     return read_or_empty(spark, target, ENRICHED).where(F.col(DATE).isin(days)).select(*ENRICHED_COLUMNS)

@@ -135,10 +135,15 @@ def _enriched(spark: SparkSession, source: str) -> DataFrame:
 
 
 def _base(spark: SparkSession, source: str) -> DataFrame:
-    """Enriched rows without the sandwich labels, for reports that do not use them."""
+    """Enriched rows without sandwich labels and first trades, for reports that use neither."""
     return batch.enriched_base(batch.load_inputs(spark, source))
 
 
+def _labelled(spark: SparkSession, source: str) -> DataFrame:
+    """Enriched rows with sandwich labels, for reports that use no first trades."""
+    return mev.label_mev(_base(spark, source).repartitionByRange("slot"))
+
+
 def _matched(spark: SparkSession, source: str) -> DataFrame:
     return en.matched_trades(read_trades(spark, source), read_swaps(spark, source))
 
@@ -232,11 +237,11 @@ def attacker_wallet_clusters(spark: SparkSession, source: str) -> DataFrame:
 
 
 def mev_daily_share(spark: SparkSession, source: str) -> DataFrame:
-    return reports.mev_daily_share(_enriched(spark, source))
+    return reports.mev_daily_share(_labelled(spark, source))
 
 
 def attacker_fee_premium(spark: SparkSession, source: str) -> DataFrame:
-    return reports.attacker_fee_premium(_enriched(spark, source))
+    return reports.attacker_fee_premium(_labelled(spark, source))
 
 
 # Data quality.
@@ -292,7 +297,7 @@ def pool_liquidity_daily(spark: SparkSession, source: str) -> DataFrame:
 
 
 def wallet_activity(spark: SparkSession, source: str) -> DataFrame:
-    return reports.wallet_activity(_enriched(spark, source))
+    return reports.wallet_activity(_labelled(spark, source))
 
 
 def wallet_token_pnl(spark: SparkSession, source: str) -> DataFrame:
@@ -310,11 +315,11 @@ def token_age_volume(spark: SparkSession, source: str) -> DataFrame:
 
 
 def whale_trades(spark: SparkSession, source: str) -> DataFrame:
-    return reports.whale_trades(_enriched(spark, source))
+    return reports.whale_trades(_labelled(spark, source))
 
 
 def high_slippage_trades(spark: SparkSession, source: str) -> DataFrame:
-    return reports.high_slippage_trades(_enriched(spark, source))
+    return reports.high_slippage_trades(_labelled(spark, source))
 
 
 def price_impact_by_size(spark: SparkSession, source: str) -> DataFrame:

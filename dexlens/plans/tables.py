@@ -85,10 +85,18 @@ def replace_dates(rows: DataFrame, target: str) -> None:
     )
 
 
+def clear_dates(spark: SparkSession, target: str, dates: list[dt.date]) -> None:
+    """Leaves the listed date partitions of ``target`` without rows."""
+    empty = spark.createDataFrame([], ENRICHED).select(*[c for c in ENRICHED_COLUMNS if c != DATE])
+    for date in dates:
+        empty.write.mode("overwrite").parquet(f"{target}/{DATE}={date.isoformat()}")
+
+
 def append_first_trades(rows: DataFrame, state: str) -> DataFrame:
     """Appends new coins to the first-trade state table; returns the rows written."""
     done = materialize(rows.select("coin", "token_first_trade_time_utc", "token_first_trade_dt"))
-    done.write.mode("append").parquet(state)
+    if not done.isEmpty():
+        done.write.mode("append").parquet(state)
     return done
 
 

@@ -21,6 +21,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     is unset (a local session, a test) is a fresh local folder made and registered.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not root and not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to storage that all executors share")
     if not root:
         root = tempfile.mkdtemp(prefix="dexlens-")
     if not spark.sparkContext.getCheckpointDir():

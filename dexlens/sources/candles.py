@@ -27,11 +27,17 @@ def _millis(text: Column) -> Column:
     return F.timestamp_millis(text.try_cast("long"))
 
 
+def _body() -> Column:
+    """The page's array of candles, or NULL. Set in brackets, a body with stray text behind its array is no JSON."""
+    whole = F.from_json(F.concat(F.lit("["), "body", F.lit("]")), f"array<{CANDLE_ARRAY}>")
+    return F.when(F.size(whole) == 1, F.get(whole, F.lit(0)))
+
+
 def _candles(pages: DataFrame) -> DataFrame:
     return pages.select(
         "page_id",
         "fetched_at",
-        F.explode(F.from_json("body", CANDLE_ARRAY)).alias("c"),
+        F.explode(_body()).alias("c"),
     )
 
 
@@ -65,7 +71,7 @@ def candle_page_quarantine(pages: DataFrame) -> DataFrame:
     ``malformed``: the body is not valid JSON, or JSON of another shape.
     An empty array is a valid, if empty, answer and is not set aside.
     """
-    return pages.where(F.from_json("body", CANDLE_ARRAY).isNull()).select(
+    return pages.where(_body().isNull()).select(
         "page_id",
         "fetched_at",
         F.when(F.json_object_keys("body").isNotNull(), F.lit("error"))
