@@ -34,17 +34,18 @@ DIGIT_WORD = rf"(?<![^{SPACE_CLASS}])[^{SPACE_CLASS}0-9]*+[0-9][^{SPACE_CLASS}]*
 
 
 def _parsed(docs: DataFrame, doc_id: str, text: str, min_words: int, leading_words: int) -> DataFrame:
-    """One row per long enough line: its document, place, leaf, hash and one short per word."""
-    line = F.regexp_replace("line", DIGIT_WORD, "0")
+    """One row per long enough line: its document, place, leaf, hash and one byte per word."""
+    line = F.when(F.col("line").rlike("[0-9]"), F.regexp_replace("line", DIGIT_WORD, "0")).otherwise(F.col("line"))
     lines = docs.select(
         F.xxhash64(doc_id, text).alias("document"), F.coalesce(F.col(doc_id).cast("long"), F.lit(2**63 - 1)).alias("rank"),
         F.posexplode(F.split(text, "\n")).alias("place", "line"),
-    ).select("document", "rank", "place", words_of(line).alias("words"))
-    return lines.where(F.size("words") >= min_words).select(
+    ).select("document", "rank", "place", words_of(line).alias("words"), F.monotonically_increasing_id().alias("row"))
+    # The row number keeps the filter here; below the words it would split every line a second time.
+    return lines.where((F.size("words") >= min_words) & (F.col("row") >= 0)).select(
         "document", "rank", "place",
         F.xxhash64(F.size("words"), *[F.get("words", F.lit(i)) for i in range(leading_words)]).alias("leaf"),
         F.xxhash64("words").alias("line"),
-        F.transform("words", lambda w: F.hash(w).bitwiseAND(32767).cast("smallint")).alias("marks"),
+        F.transform("words", lambda w: F.hash(w).bitwiseAND(127).cast("tinyint")).alias("marks"),
     )
 
 
@@ -67,7 +68,9 @@ def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     models = lines.join(shared, ["leaf", "order"]).groupBy("leaf").agg(F.min("line").alias("model"))
 
     # Words are compared once for each different line of a shared leaf.
-    marks = parsed.join(models, "leaf").groupBy("leaf", "line", "model").agg(F.first("marks").alias("marks"))
+    path = scratch_path(spark, "shared-leaves")
+    parsed.select("leaf", "line", "marks").join(models, "leaf").groupBy("leaf", "line", "model").agg(F.first("marks").alias("marks")).write.parquet(path)
+    marks = spark.read.parquet(path)
     model_marks = marks.where("line = model").select("leaf", F.col("marks").alias("model_marks"))
     agree = F.size(F.filter(F.zip_with("marks", "model_marks", lambda a, b: a == b), lambda same: same))
     joined = marks.where("line <> model").join(model_marks, "leaf").where(
