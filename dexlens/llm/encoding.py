@@ -47,7 +47,7 @@ class Encoder:
         try:
             return b"".join(map(self.known.__getitem__, pieces))
         except KeyError:
-            self._learn(list(set(pieces) - self.known.keys()))
+            self._learn([piece for piece in set(pieces) if piece not in self.known])
         ids = b"".join(map(self.known.__getitem__, pieces))
         if whole:
             del self.known[text]

@@ -84,8 +84,9 @@ class Pieces:
         words, known = self.words(self.model.normalize(text)), self.known
         if len(known) > CACHED_WORDS:
             known.clear()
-        for word in set(words) - known.keys():
-            known[word] = np.array(self.search(word), "<u4").tobytes()
+        for word in words:
+            if word not in known:
+                known[word] = np.array(self.search(word), "<u4").tobytes()
         return b"".join(map(known.__getitem__, words))
 
     def decode(self, ids: bytes) -> str:
