@@ -1,19 +1,27 @@
 """Token ids of whole texts, by the tokenizers library, one distinct word at a time.
 
-The tokenizers used here never join characters across white space, so a text can be
-cut there and each distinct piece encoded once. Ids are kept as little-endian
-unsigned 32-bit integers, which join as bytes.
+The tokenizers used here never join characters across white space, nor a letter with
+a punctuation mark, so a text can be cut there and each distinct piece encoded once.
+Ids are kept as little-endian unsigned 32-bit integers, which join as bytes.
 """
 
 from __future__ import annotations
 
+import os
 import re
 
 from tokenizers import Tokenizer
 
-#: A run of other characters with the space before it; white space before such a run; other white space.
-_WITH_SPACE = re.compile(r" ?[^ \t\n\r\f\v]+|[ \t\n\r\f\v]+(?![^ \t\n\r\f\v])|[ \t\n\r\f\v]+")
-_WITHOUT_SPACE = re.compile(r"[^ \t\n\r\f\v]+")
+_SPACE = r" \t\n\r\f\v"
+#: Latin letters that stay one letter in lower case.
+_LETTERS = "A-Za-zÀ-ÖØ-öø-įı-ɏ"
+#: ASCII marks but for the apostrophe of "don't" and those of special tokens like "<|endoftext|>".
+_MARKS = r"!-&(-/:;=?@\[-`{}~"
+#: Letters before a mark or space, marks before a letter or space, or else all up to the next space.
+_WORD = [rf"[{_LETTERS}]++(?=[{_SPACE}{_MARKS}]|\Z)", rf"[{_MARKS}]++(?=[{_SPACE}{_LETTERS}]|\Z)", rf"[^{_SPACE}]+"]
+_WITHOUT_SPACE = re.compile("|".join(_WORD))
+#: A word with the space before it; white space before such a word; other white space.
+_WITH_SPACE = re.compile("|".join([*(" ?" + word for word in _WORD), rf"[{_SPACE}]+(?![^{_SPACE}])", rf"[{_SPACE}]+"]))
 #: Other characters that count as white space; a text that has one is encoded in one piece.
 _OTHER_SPACE = re.compile(r"[\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
 CACHED_PIECES = 400_000
@@ -27,15 +35,18 @@ class Encoder:
     """
 
     def __init__(self, path: str, keeps_space: bool):
+        # Spark runs a task on every core already; more threads in each would only wait for one another.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.keeps_space = keeps_space
         self.pieces = (_WITH_SPACE if keeps_space else _WITHOUT_SPACE).findall
+        self.bytes_of = [i.to_bytes(4, "little") for i in range(self.tokenizer.get_vocab_size())]
         self.known: dict[str, bytes] = {}
 
     def _learn(self, pieces: list[str]) -> None:
         for piece, found in zip(pieces, self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)):
-            self.known[piece] = b"".join([i.to_bytes(4, "little") for i in found.ids])
+            self.known[piece] = b"".join(map(self.bytes_of.__getitem__, found.ids))
 
     def encode(self, text: str | None) -> bytes:
         if not text:
@@ -44,10 +55,9 @@ class Encoder:
         pieces = [text] if whole else self.pieces(text)
         if len(self.known) > CACHED_PIECES:
             self.known.clear()
-        try:
-            return b"".join(map(self.known.__getitem__, pieces))
-        except KeyError:
-            self._learn([piece for piece in set(pieces) if piece not in self.known])
+        new = set(pieces).difference(self.known)
+        if new:
+            self._learn(list(new))
         ids = b"".join(map(self.known.__getitem__, pieces))
         if whole:
             del self.known[text]
