@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import re
+from functools import lru_cache
 
 from tokenizers import Tokenizer
 
@@ -22,9 +23,14 @@ _WORD = [rf"[{_LETTERS}]++(?=[{_SPACE}{_MARKS}]|\Z)", rf"[{_MARKS}]++(?=[{_SPACE
 _WITHOUT_SPACE = re.compile("|".join(_WORD))
 #: A word with the space before it; white space before such a word; other white space.
 _WITH_SPACE = re.compile("|".join([*(" ?" + word for word in _WORD), rf"[{_SPACE}]+(?![^{_SPACE}])", rf"[{_SPACE}]+"]))
+#: Pieces that the tokenizers split no further.
+_ONE_WORD = re.compile(f" ?([{_LETTERS}]+|[{_MARKS}]+)")
+#: Byte-level vocabularies write printable Latin-1 bytes as themselves, and the others as the characters from 256 on.
+_BYTES = {byte: 256 + i for i, byte in enumerate([*range(33), *range(127, 161), 173])}
 #: Other characters that count as white space; a text that has one is encoded in one piece.
 _OTHER_SPACE = re.compile(r"[\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
-CACHED_PIECES = 400_000
+#: Some 200 bytes each.
+CACHED_PIECES = 1_000_000
 
 
 class Encoder:
@@ -39,13 +45,22 @@ class Encoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        self.merges = self.tokenizer.model.tokenize
+        self.lowers = self.tokenizer.normalizer is not None and self.tokenizer.normalizer.normalize_str("A") == "a"
         self.keeps_space = keeps_space
         self.pieces = (_WITH_SPACE if keeps_space else _WITHOUT_SPACE).findall
         self.bytes_of = [i.to_bytes(4, "little") for i in range(self.tokenizer.get_vocab_size())]
         self.known: dict[str, bytes] = {}
 
-    def _learn(self, pieces: list[str]) -> None:
-        for piece, found in zip(pieces, self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)):
+    def _learn(self, pieces: set[str]) -> None:
+        rest = []
+        for piece in pieces:
+            if _ONE_WORD.fullmatch(piece):  # straight to the merges, which takes half the time
+                word = (piece.lower() if self.lowers else piece).encode().decode("latin-1").translate(_BYTES)
+                self.known[piece] = b"".join([self.bytes_of[token.id] for token in self.merges(word)])
+            else:
+                rest.append(piece)
+        for piece, found in zip(rest, self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)):
             self.known[piece] = b"".join(map(self.bytes_of.__getitem__, found.ids))
 
     def encode(self, text: str | None) -> bytes:
@@ -57,8 +72,14 @@ class Encoder:
             self.known.clear()
         new = set(pieces).difference(self.known)
         if new:
-            self._learn(list(new))
+            self._learn(new)
         ids = b"".join(map(self.known.__getitem__, pieces))
         if whole:
             del self.known[text]
         return ids
+
+
+@lru_cache(maxsize=1)
+def loaded_encoder(path: str, keeps_space: bool) -> Encoder:
+    """The encoder of this Python process, which later tasks use with the words that earlier ones met."""
+    return Encoder(path, keeps_space)

@@ -26,7 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dexlens.llm.encoding import Encoder
+from dexlens.llm.encoding import loaded_encoder
 from dexlens.llm.files import new_file, open_file, read_range
 from dexlens.session import checkpoint_root
 
@@ -38,8 +38,8 @@ LEAST_COUNT = 16
 _SLOTS = 1 << 20
 
 
-def _frequent(pairs: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
-    """``(places, pairs there)`` for the at most ``most`` pairs that occur most often."""
+def _frequent(pairs: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``(places, number of the pair there, pairs)`` for the at most ``most`` pairs that occur most often."""
     slots = (pairs * 0x9E3779B97F4A7C15 >> np.uint64(44)).astype(np.int64)
     counts = np.bincount(slots, minlength=_SLOTS)
     least = max(LEAST_COUNT, int(np.partition(counts, -most)[-most]))
@@ -48,8 +48,8 @@ def _frequent(pairs: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
     keep = n >= LEAST_COUNT
     if keep.sum() > most:
         keep &= n > np.partition(n, -most)[-most]
-    at = at[keep[back]]
-    return at, pairs[at]
+    here = keep[back]
+    return at[here], (np.cumsum(keep) - 1)[back[here]], found[keep]
 
 
 def compress(ids: np.ndarray, first_rule: int, end_id: int, rounds: int = ROUNDS) -> tuple[np.ndarray, np.ndarray]:
@@ -61,7 +61,7 @@ def compress(ids: np.ndarray, first_rule: int, end_id: int, rounds: int = ROUNDS
             break
         inner = (symbols[:-1] != end_id) & (symbols[1:] != end_id)
         starts = np.flatnonzero(inner)
-        at, pairs = _frequent(symbols[starts] << np.uint64(32) | symbols[starts + 1], most)
+        at, back, pairs = _frequent(symbols[starts] << np.uint64(32) | symbols[starts + 1], most)
         if not len(at):
             break
         at = starts[at]
@@ -69,8 +69,10 @@ def compress(ids: np.ndarray, first_rule: int, end_id: int, rounds: int = ROUNDS
         index = np.arange(len(at))
         run = np.maximum.accumulate(np.where(np.append(True, np.diff(at) != 1), index, 0))
         take = (index - run) % 2 == 0
-        at, (new, back) = at[take], np.unique(pairs[take], return_inverse=True)
-        symbols[at] = first_rule + sum(map(len, rules)) + back
+        at, back = at[take], back[take]
+        used = np.bincount(back, minlength=len(pairs)) > 0
+        new = pairs[used]
+        symbols[at] = first_rule + sum(map(len, rules)) + (np.cumsum(used) - 1)[back]
         symbols = np.delete(symbols, at + 1)
         rules.append(np.column_stack([new >> np.uint64(32), new & np.uint64(0xFFFFFFFF)]))
         room -= len(new)
@@ -139,7 +141,7 @@ def write_ids(docs: DataFrame, folder: str, tokenizer_path: str, keeps_space: bo
     end = end_id.to_bytes(4, "little")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(tokenizer_path, keeps_space)
+        encoder = loaded_encoder(tokenizer_path, keeps_space)
         first_rule, part, number = encoder.tokenizer.get_vocab_size(), TaskContext.get().partitionId(), 0
         names, ids, held = [], [], 0
 

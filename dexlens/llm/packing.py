@@ -24,7 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dexlens.llm.encoding import Encoder
+from dexlens.llm.encoding import loaded_encoder
 
 SEQUENCE_TOKENS = 2048
 WINDOW_TOKENS = 1 << 22
@@ -70,7 +70,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, keeps_space: bool = Tru
     end = end_id.to_bytes(4, "little")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(tokenizer_path, keeps_space)
+        encoder = loaded_encoder(tokenizer_path, keeps_space)
         sequence = TaskContext.get().partitionId() << 40
         names, ids, held = [], [], 0
 
