@@ -5,17 +5,18 @@ position, every piece that ends there, from the longest on through the output li
 and relaxes the best score of that position: a Viterbi search for the segmentation
 with the highest sum of scores. A character without a piece is spelled in bytes.
 
-No piece holds a word mark after another character, so the best segmentation of a
-text is that of its words, one after the other, and each distinct word is searched
-once while it is cached.
+Where no piece joins two words, or a letter and another character, the best
+segmentation of a text is that of its words and runs of marks, one after the other,
+and each distinct one is searched once while it is cached.
 
 Defined cases: texts are read whole; null and empty texts have no pieces. On equal
-scores the longer last piece wins. Vocabularies whose pieces cross words are searched text by text.
+scores the longer last piece wins. Vocabularies whose pieces cross such borders are searched text by text.
 """
 
 from __future__ import annotations
 
 import re
+from operator import itemgetter
 
 import ahocorasick
 import numpy as np
@@ -25,7 +26,11 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 MARK = "▁"
-CACHED_WORDS = 300_000
+_LETTER = r"[^\W\d_¹²³¼½¾]"
+#: Letters or other characters, with the word marks before them.
+_WORDS = re.compile(f"{MARK}*{_LETTER}+|{MARK}*(?:(?!{_LETTER})[^{MARK}])+|{MARK}+")
+#: Some 250 bytes each.
+CACHED_WORDS = 1_000_000
 #: How much worse than the worst piece an unknown character scores.
 UNKNOWN_PENALTY = 10.0
 
@@ -38,7 +43,7 @@ class Pieces:
         names = {i: model.id_to_piece(i) for i in plain}
         self.automaton = ahocorasick.Automaton()
         for i, name in names.items():
-            self.automaton.add_word(name, (len(name), i, model.get_score(i)))
+            self.automaton.add_word(name, (len(name), self._stored([i]), model.get_score(i)))
         self.automaton.make_automaton()
         self.single = {name for name in names.values() if len(name) == 1}
         self.unknown = min(model.get_score(i) for i in plain) - UNKNOWN_PENALTY
@@ -48,34 +53,33 @@ class Pieces:
             self.bytes_of[i] = names[i].replace(MARK, " ").encode() if i in names else b""
         for byte, i in self.byte_ids.items():
             self.bytes_of[i] = bytes([byte])
-        by_word = all(MARK not in name.lstrip(MARK) for name in names.values())
-        self.words = re.compile(f"{MARK}+[^{MARK}]*|[^{MARK}]+" if by_word else "(?s).+").findall
+        by_word = all(_WORDS.fullmatch(name) for name in names.values())
+        self.words = _WORDS.findall if by_word else lambda text: [text]
         self.known: dict[str, bytes] = {}
 
-    def search(self, text: str) -> list[int]:
+    @staticmethod
+    def _stored(ids: list[int]) -> bytes:
+        return np.array(ids, "<u4").tobytes()
+
+    def _spelled(self, character: str) -> tuple[int, bytes, float]:
+        return 1, self._stored([self.byte_ids.get(b, self.model.unk_id()) for b in character.encode()]), self.unknown
+
+    def search(self, text: str) -> bytes:
         """The ids of the best segmentation of ``text``, which is normalized."""
-        best, back, final = [0.0] + [float("-inf")] * len(text), [(1, -1)] * (len(text) + 1), 0
-
-        def spell(upto: int) -> None:
-            nonlocal final
-            while final < upto:
-                final += 1
-                if text[final - 1] not in self.single and best[final - 1] + self.unknown > best[final]:
-                    best[final], back[final] = best[final - 1] + self.unknown, (1, -1)
-
-        for last, (length, piece, score) in self.automaton.iter(text):
-            if final < last:
-                spell(last)
-            score += best[last + 1 - length]
-            if score > best[last + 1]:
-                best[last + 1], back[last + 1] = score, (length, piece)
-        spell(len(text))
-        found, at = [], len(text)
-        while at:
-            length, piece = back[at]
-            found += [piece] if piece >= 0 else [self.byte_ids.get(b, self.model.unk_id()) for b in reversed(text[at - 1].encode())]
-            at -= length
-        return found[::-1]
+        matches = self.automaton.iter(text)
+        if not self.single.issuperset(text):
+            spelled = [(at, self._spelled(c)) for at, c in enumerate(text) if c not in self.single]
+            matches = sorted([*matches, *spelled], key=itemgetter(0))
+        best, last = [float("-inf")] * len(text) + [0.0], [None] * len(text)  # best[-1] is the start of the text
+        for at, piece in matches:
+            score = best[at - piece[0]] + piece[2]
+            if score > best[at]:
+                best[at], last[at] = score, piece
+        found, at = [], len(text) - 1
+        while at >= 0:
+            found.append(last[at][1])
+            at -= last[at][0]
+        return b"".join(reversed(found))
 
     def encode(self, text: str | None) -> bytes:
         """Ids as little-endian unsigned 32-bit integers."""
@@ -86,7 +90,7 @@ class Pieces:
             known.clear()
         for word in words:
             if word not in known:
-                known[word] = np.array(self.search(word), "<u4").tobytes()
+                known[word] = self.search(word)
         return b"".join(map(known.__getitem__, words))
 
     def decode(self, ids: bytes) -> str:
