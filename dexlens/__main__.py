@@ -5,6 +5,8 @@
     backfill --source S --target T --state F --start A --end B [--step-hours H]
     rebuild  --source S --target T --dates 2025-02-16,2025-02-17
     report   NAME --source S --out O                         any job of dexlens.plans.runs, written as Parquet
+    stored-report NAME --table T --first 2025-02-16 --last 2025-02-17 --out O
+             a report from those dates of the stored enriched table, without the raw inputs
     stream   --source S --target T --state F --checkpoint C [--once]
              enrich from the trade and swap streams; --once reads what is there, drains and stops
 
@@ -20,10 +22,19 @@ import inspect
 
 from pyspark.sql import SparkSession
 
+from dexlens.operators import mev, reports
 from dexlens.plans import batch, cycles, runs, tables
 from dexlens.sources import read_first_trades
 
 
+#: Reports that take the rows of the enriched table.
+STORED_REPORTS = {f.__name__: f for f in (
+    mev.find_sandwiches, mev.sandwich_listing, mev.sandwich_profit, mev.sandwich_pool_daily, mev.attacker_daily, mev.attacker_summary,
+    mev.victim_summary, mev.victim_loss_daily, reports.coin_daily_summary, reports.top_coins_daily, reports.market_minute_ohlc,
+    reports.pool_liquidity_daily, reports.mev_daily_share, reports.attacker_fee_premium,
+)}
+
+
 def _jobs() -> dict:
     return {n: f for n, f in inspect.getmembers(runs, inspect.isfunction)
             if not n.startswith("_") and f.__module__ == runs.__name__ and n != "mev_schema"}
@@ -55,6 +66,10 @@ def main(argv: list[str] | None = None) -> None:
     r.add_argument("name", choices=sorted(_jobs()))
     r.add_argument("--source", required=True)
     r.add_argument("--out", required=True)
+    sr = sub.add_parser("stored-report")
+    sr.add_argument("name", choices=sorted(STORED_REPORTS))
+    for opt in ("--table", "--first", "--last", "--out"):
+        sr.add_argument(opt, required=True)
     args = p.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"dexlens-{args.command}").getOrCreate()
@@ -73,6 +88,9 @@ def main(argv: list[str] | None = None) -> None:
         cycles.rebuild_days(spark, args.source, args.target, args.dates.split(","))
     elif args.command == "stream":
         _stream(spark, args)
+    elif args.command == "stored-report":
+        rows = batch.read_stored_days(spark, args.table, args.first, args.last)
+        STORED_REPORTS[args.name](rows).write.mode("overwrite").parquet(args.out)
     else:
         _jobs()[args.name](spark, args.source).write.mode("overwrite").parquet(args.out)
 

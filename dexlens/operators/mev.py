@@ -19,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dexlens.session import checkpoint_root
+
 MARKET = "raydium_market_id"
 
 
@@ -63,14 +65,13 @@ def victim_rows(df: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     return with_neighbours(df, carry).where("_victim")
 
 
-def find_sandwiches(df: DataFrame, ordered: bool = False, with_date: bool = False) -> DataFrame:
+def find_sandwiches(df: DataFrame, with_date: bool = False) -> DataFrame:
     """One row per sandwich: pool, slot, victim index, type, wallets and the three signatures.
 
-    ``ordered`` sorts the listing by pool, slot and index; ``with_date`` adds the
-    victim's UTC date as ``block_date_utc``.
+    ``with_date`` adds the victim's UTC date as ``block_date_utc``.
     """
     date = [F.to_date("block_time").alias("block_date_utc")] if with_date else []
-    out = victim_rows(df).select(
+    return victim_rows(df).select(
         MARKET,
         "slot",
         F.col("tx_idx").alias("victim_tx_idx"),
@@ -82,7 +83,30 @@ def find_sandwiches(df: DataFrame, ordered: bool = False, with_date: bool = Fals
         F.col("next_signature").alias("back_signature"),
         *date,
     )
-    return out.orderBy(MARKET, "slot", "victim_tx_idx") if ordered else out
+
+
+def sandwich_listing(df: DataFrame) -> DataFrame:
+    """All sandwiches in chain order per pool, numbered, with the SOL of the three trades and the pool's price.
+
+    Takes matched rows with their metrics. A leg that matched several swaps shows
+    the row with the most SOL, then the highest price afterwards.
+    """
+    from dexlens.functions.ranking import global_row_number
+
+    trade = F.struct("sol_amount", "price_after_deal", "price_before_deal")
+    place = Window.partitionBy(MARKET, "slot").orderBy("tx_idx")
+    rows = df.where(F.col(MARKET).isNotNull()).withColumns(
+        {"_front": F.max(trade).over(place.rangeBetween(-1, -1)), "_back": F.max(trade).over(place.rangeBetween(1, 1))}
+    )
+    listed = victim_rows(rows).select(
+        MARKET, "slot", F.col("tx_idx").alias("victim_tx_idx"), "coin", F.col("direction").alias("mev_type"),
+        F.col("prev_signing_wallet").alias("attacker_wallet"), F.col("signing_wallet").alias("victim_wallet"),
+        F.col("_front.sol_amount").alias("front_sol"), F.col("sol_amount").alias("victim_sol"), F.col("_back.sol_amount").alias("back_sol"),
+        F.col("_front.price_before_deal").alias("price_start"), F.col("_front.price_after_deal").alias("price_front"),
+        F.col("price_after_deal").alias("price_victim"), F.col("_back.price_after_deal").alias("price_back"),
+    )
+    numbered = global_row_number(listed, [MARKET, "slot", "victim_tx_idx"], "position")
+    return numbered.select("position", *listed.columns).orderBy("position")
 
 
 def with_labels(df: DataFrame) -> DataFrame:
@@ -243,6 +267,22 @@ def sandwich_pool_daily(enriched: DataFrame) -> DataFrame:
     )
 
 
+def attacker_daily(enriched: DataFrame) -> DataFrame:
+    """Per UTC day and attacker: sandwiches, distinct victims and pools, victims' USDT and the attacker's gain."""
+    return (
+        sandwich_profit(enriched)
+        .groupBy(F.to_date("block_time").alias("block_date_utc"), "attacker_wallet")
+        .agg(
+            F.count(F.lit(1)).alias("sandwiches"),
+            F.countDistinct("victim_wallet").alias("victims"),
+            F.countDistinct(MARKET).alias("markets"),
+            F.sum("victim_usdt").alias("victim_usdt"),
+            F.sum("net_sol").alias("net_sol"),
+            F.sum("net_usdt").alias("net_usdt"),
+        )
+    )
+
+
 def attacker_summary(enriched: DataFrame) -> DataFrame:
     """Attackers ranked by sandwiches, then by net SOL gain (dense rank over all attackers)."""
     from dexlens.functions.ranking import global_dense_rank
@@ -262,16 +302,24 @@ def attacker_summary(enriched: DataFrame) -> DataFrame:
 
 def victim_summary(enriched: DataFrame) -> DataFrame:
     """Per victim wallet: times sandwiched, attackers, coins, exposed USDT and share of its trades."""
-    v = victim_rows(enriched).groupBy("signing_wallet").agg(
-        F.count(F.lit(1)).alias("times"),
-        F.countDistinct("prev_signing_wallet").alias("attackers"),
-        F.countDistinct("coin").alias("coins"),
-        F.sum("usdt_amount").alias("victim_usdt"),
+    victim = F.col("_victim")
+    rows = with_neighbours(enriched).select(
+        F.col("signing_wallet").alias("victim_wallet"),
+        F.when(victim, F.col("prev_signing_wallet")).alias("attacker"),
+        F.when(victim, F.col("coin")).alias("coin"),
+        F.when(victim, F.col("usdt_amount")).alias("usdt"),
     )
-    trades = enriched.groupBy("signing_wallet").agg(F.count(F.lit(1)).alias("trades"))
-    return v.join(trades, "signing_wallet").select(
-        F.col("signing_wallet").alias("victim_wallet"), "times", "attackers", "coins", "victim_usdt", "trades",
-        (F.col("times") / F.col("trades")).alias("share"),
+    return (
+        rows.groupBy("victim_wallet")
+        .agg(
+            F.count("attacker").alias("times"),
+            F.countDistinct("attacker").alias("attackers"),
+            F.countDistinct("coin").alias("coins"),
+            F.sum("usdt").alias("victim_usdt"),
+            F.count(F.lit(1)).alias("trades"),
+        )
+        .where("times > 0")
+        .withColumn("share", F.col("times") / F.col("trades"))
     )
 
 
@@ -347,7 +395,8 @@ def attacker_wallet_clusters(enriched: DataFrame) -> DataFrame:
     """
     from dexlens.functions.graph import connected_components
 
-    v = victim_rows(enriched).select(F.col("prev_signing_wallet").alias("attacker_wallet"), MARKET, "slot", "tx_idx")
+    checkpoint_root(enriched.sparkSession)
+    v = victim_rows(enriched).select(F.col("prev_signing_wallet").alias("attacker_wallet"), MARKET, "slot", "tx_idx").checkpoint()
     by_block = Window.partitionBy(MARKET, "slot").orderBy("tx_idx")
     handoffs = (
         v.withColumns({"next_attacker": F.lead("attacker_wallet").over(by_block),

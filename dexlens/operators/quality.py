@@ -103,7 +103,9 @@ def zero_reserve_swaps(swaps: DataFrame) -> DataFrame:
 def reserve_continuity_breaks(trades: DataFrame, swaps: DataFrame, native_mint: str = SOL_MINT) -> DataFrame:
     """Swaps whose before-reserves differ from the previous swap's after-reserves in the same pool.
 
-    Rows are ordered per pool by (slot, tx_idx, signature). A pool's history is one
+    Rows are ordered per pool by (slot, tx_idx, signature). Swaps of one transaction
+    follow the way its SOL reserve moves: falling from the highest, rising from the
+    lowest. A pool's history is one
     long sequence, so the previous row is found with ``sequence_lag``, which
     range-partitions the sequence instead of sending a whole pool to one task.
     """
@@ -111,10 +113,12 @@ def reserve_continuity_breaks(trades: DataFrame, swaps: DataFrame, native_mint:
 
     m = matched_trades(trades, swaps, native_mint).where(F.col("raydium_market_id").isNotNull())
     rows = m.select("raydium_market_id", "slot", "tx_idx", "signature", *RESERVES).distinct()
+    sol = F.col("base_pool_balance_before_corrected")
+    falls = F.col("base_pool_balance_after_corrected") < sol
     out = sequence_lag(
-        rows,
+        rows.withColumn("_step", F.when(falls, -sol).otherwise(sol)),
         ["raydium_market_id"],
-        ["slot", "tx_idx", "signature", *RESERVES],
+        ["slot", "tx_idx", "signature", "_step", *RESERVES],
         ["slot", "tx_idx", "base_pool_balance_after_corrected", "quote_pool_balance_after_corrected"],
     ).withColumns(
         {

@@ -11,6 +11,8 @@ l AS (
     quote_pool_balance_before_corrected - lag(quote_pool_balance_after_corrected) OVER w AS quote_gap
   FROM r
   WINDOW w AS (PARTITION BY raydium_market_id ORDER BY slot NULLS FIRST, tx_idx NULLS FIRST, signature NULLS FIRST,
+               CASE WHEN base_pool_balance_after_corrected < base_pool_balance_before_corrected
+                    THEN -base_pool_balance_before_corrected ELSE base_pool_balance_before_corrected END NULLS FIRST,
                base_pool_balance_before_corrected NULLS FIRST, base_pool_balance_after_corrected NULLS FIRST,
                quote_pool_balance_before_corrected NULLS FIRST, quote_pool_balance_after_corrected NULLS FIRST)
 )

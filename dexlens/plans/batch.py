@@ -13,13 +13,14 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from dexlens.constants import LOCAL_ZONE, NATIVE_DECIMALS, SOL_MINT, TOKEN_DECIMALS
+from dexlens.constants import LOCAL_ZONE, NATIVE_DECIMALS, SOL_MINT, TIME_LABEL_FORMAT, TOKEN_DECIMALS
 from dexlens.functions.joins import DEFAULT_MAX_BROADCAST_BYTES, bounded_broadcast
 from dexlens.operators.enrich import enrich, enrich_before_mev
 from dexlens.operators.tokens import replay_first_trade_dict
 from dexlens.schemas import ENRICHED_COLUMNS
-from dexlens.session import checkpoint_root
+from dexlens.session import checkpoint_root, use_utc
 from dexlens.sources import read_candle_pages, read_first_trades, read_swaps, read_trades
 from dexlens.sources.candles import minute_prices
 
@@ -129,6 +130,16 @@ def read_enriched(spark: SparkSession, target: str) -> DataFrame:
     return spark.read.parquet(target).select(*ENRICHED_COLUMNS)
 
 
+def read_stored_days(spark: SparkSession, target: str, first: str, last: str) -> DataFrame:
+    """Stored rows of the UTC dates ``first`` to ``last``, with ``block_time``, as reports take them.
+
+    Only the partitions of those dates are read.
+    """
+    use_utc(spark)
+    days = read_enriched(spark, target).where(F.col("block_date_utc").between(F.lit(first).cast("date"), F.lit(last).cast("date")))
+    return days.withColumn("block_time", F.to_timestamp("block_time_utc", TIME_LABEL_FORMAT))
+
+
 def enriched_trades(spark: SparkSession, source: str, target: str, settings: Settings = Settings()) -> DataFrame:
     """Builds the enriched table over the whole input, writes it to ``target`` and reads it back."""
     write_enriched(build_enriched(load_inputs(spark, source), settings=settings), target)

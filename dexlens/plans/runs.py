@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dexlens.operators import enrich as en
-from dexlens.operators import mev, quality, reports, tokens
+from dexlens.operators import mev, quality, reports, tokens, wallets
 from dexlens.operators.normalize import normalize_swaps as _normalize_swaps
 from dexlens.operators.normalize import prepare_trades as _prepare_trades
 from dexlens.operators.normalize import time_window as _time_window
@@ -26,6 +26,7 @@ from dexlens.sources.tables import read_candle_pages, read_first_trades, read_sw
 EXAMPLE_WINDOW = ("2025-02-15 23:55:00", "2025-02-16 00:05:00")
 EXAMPLE_DAY = "2025-02-16"
 EXAMPLE_REBUILD = ["2025-02-16", "2025-02-17"]
+EXAMPLE_REPORT_DAYS = ("2025-02-15", "2025-02-19")
 EXAMPLE_OVERLAP = (("2025-02-14 00:00:00", "2025-02-17 00:00:00"), ("2025-02-16 00:00:00", "2025-02-21 00:00:00"))
 
 
@@ -192,6 +193,10 @@ def sandwiches(spark: SparkSession, source: str) -> DataFrame:
     return mev.find_sandwiches(_matched(spark, source))
 
 
+def sandwich_listing(spark: SparkSession, source: str) -> DataFrame:
+    return mev.sandwich_listing(en.add_metrics(_matched(spark, source)))
+
+
 def sandwich_victims(spark: SparkSession, source: str) -> DataFrame:
     return mev.sandwich_victims(_matched(spark, source))
 
@@ -220,6 +225,13 @@ def attacker_summary(spark: SparkSession, source: str) -> DataFrame:
     return mev.attacker_summary(_base(spark, source))
 
 
+def stored_mev_report(spark: SparkSession, source: str) -> DataFrame:
+    """Writes the enriched table, then reports attackers per day from a few of its dates alone."""
+    target = scratch_path(spark, "enriched")
+    batch.enriched_trades(spark, source, target)
+    return mev.attacker_daily(batch.read_stored_days(spark, target, *EXAMPLE_REPORT_DAYS))
+
+
 def victim_summary(spark: SparkSession, source: str) -> DataFrame:
     return mev.victim_summary(_base(spark, source))
 
@@ -304,6 +316,16 @@ def wallet_token_pnl(spark: SparkSession, source: str) -> DataFrame:
     return reports.wallet_token_pnl(read_trades(spark, source))
 
 
+def realized_gains(spark: SparkSession, source: str) -> DataFrame:
+    return wallets.realized_gains(read_trades(spark, source))
+
+
+def launch_snipers(spark: SparkSession, source: str) -> DataFrame:
+    inputs = batch.load_inputs(spark, source)
+    dictionary = batch.first_trade_table(tokens.replay_first_trade_dict(inputs.swaps, inputs.known))
+    return wallets.launch_snipers(inputs.trades, dictionary)
+
+
 def token_launch_cohort(spark: SparkSession, source: str) -> DataFrame:
     inputs = batch.load_inputs(spark, source)
     dictionary = tokens.replay_first_trade_dict(inputs.swaps, inputs.known)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from dexlens.constants import SOL_MINT
 from dexlens.functions.ranking import global_dense_rank
-from dexlens.operators.quality import price_gaps, swaps_without_trade
+from dexlens.operators.quality import price_gaps, reserve_continuity_breaks, swaps_without_trade
 from dexlens.plans.cycles import rebuild_days
 from dexlens.schemas import CANDLE_PAGES, FIRST_TRADES, SWAPS, TRADES
 from dexlens.sources.candles import candle_page_quarantine, decode_candles
@@ -61,3 +61,12 @@ def test_stray_text_behind_candles_is_malformed(spark):
     pages = spark.createDataFrame([(i, LATE, "SOLUSDT", 0, 0, b) for i, b in enumerate(bodies)], CANDLE_PAGES)
     assert {r.page_id for r in decode_candles(pages).collect()} == {0, 1}
     assert {r.page_id: r.reason for r in candle_page_quarantine(pages).collect()} == {2: "malformed", 3: "malformed", 4: "malformed", 5: "error", 6: "malformed", 8: "malformed"}
+
+
+def test_two_sales_of_one_transaction_continue_each_other(spark):
+    """The pool's SOL falls with each of them, so the one that meets the higher reserve comes first."""
+    swaps = [("s1", 100, 90, 50, 60), ("s1", 90, 80, 60, 70), ("s2", 80, 85, 70, 65), ("s2", 85, 95, 65, 55), ("s3", 94, 99, 55, 50)]
+    rows = [(LATE, s, "pool", SOL_MINT, "coin", "S", *reserves) for s, *reserves in swaps]
+    trades = [(LATE, s, "wallet", "coin", d, slot, 1, 10, -20, None, None, 1, 1) for slot, s in enumerate(["s1", "s2", "s3"]) for d in "BS"]
+    breaks = reserve_continuity_breaks(spark.createDataFrame(trades, TRADES), spark.createDataFrame(rows, SWAPS)).collect()
+    assert [(r.signature, r.base_gap, r.quote_gap) for r in breaks] == [("s3", -1, 0)]
