@@ -33,6 +33,17 @@ _OTHER_SPACE = re.compile(r"[\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u2
 CACHED_PIECES = 1_000_000
 
 
+class _Known(dict):
+    """Ids by piece; a piece is encoded when it is first looked up."""
+
+    def __init__(self, encode):
+        self.encode = encode
+
+    def __missing__(self, piece: str) -> bytes:
+        self[piece] = ids = self.encode(piece)
+        return ids
+
+
 class Encoder:
     """``encode(texts)`` gives the ids of each text as bytes; strings of special tokens are ordinary text.
 
@@ -50,33 +61,23 @@ class Encoder:
         self.keeps_space = keeps_space
         self.pieces = (_WITH_SPACE if keeps_space else _WITHOUT_SPACE).findall
         self.bytes_of = [i.to_bytes(4, "little") for i in range(self.tokenizer.get_vocab_size())]
-        self.known: dict[str, bytes] = {}
-
-    def _learn(self, pieces: set[str]) -> None:
-        rest = []
-        for piece in pieces:
-            if _ONE_WORD.fullmatch(piece):  # straight to the merges, which takes half the time
-                word = (piece.lower() if self.lowers else piece).encode().decode("latin-1").translate(_BYTES)
-                self.known[piece] = b"".join([self.bytes_of[token.id] for token in self.merges(word)])
-            else:
-                rest.append(piece)
-        for piece, found in zip(rest, self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)):
-            self.known[piece] = b"".join(map(self.bytes_of.__getitem__, found.ids))
+        self.known = _Known(self.ids_of)
+
+    def ids_of(self, piece: str) -> bytes:
+        """The ids of one piece, without looking at the known ones."""
+        if _ONE_WORD.fullmatch(piece):  # straight to the merges, which takes half the time
+            word = (piece.lower() if self.lowers else piece).encode().decode("latin-1").translate(_BYTES)
+            return b"".join([self.bytes_of[token.id] for token in self.merges(word)])
+        return b"".join(map(self.bytes_of.__getitem__, self.tokenizer.encode(piece, add_special_tokens=False).ids))
 
     def encode(self, text: str | None) -> bytes:
         if not text:
             return b""
-        whole = self.keeps_space and _OTHER_SPACE.search(text)
-        pieces = [text] if whole else self.pieces(text)
+        if self.keeps_space and _OTHER_SPACE.search(text):
+            return self.ids_of(text)
         if len(self.known) > CACHED_PIECES:
             self.known.clear()
-        new = set(pieces).difference(self.known)
-        if new:
-            self._learn(new)
-        ids = b"".join(map(self.known.__getitem__, pieces))
-        if whole:
-            del self.known[text]
-        return ids
+        return b"".join(map(self.known.__getitem__, self.pieces(text)))
 
 
 @lru_cache(maxsize=1)
