@@ -3,8 +3,9 @@
 A document passes two gates. The base gate looks at the whole text: it must have
 enough words, and not consist mostly of repeated word sequences. The line gate
 removes every line that reads as navigation, boilerplate, shouting or symbol
-noise, or that holds no finished sentence, and rejects a document that loses too
-large a share of its characters that way.
+noise, or that belongs to no finished sentence, and rejects a document that loses
+too large a share of its characters that way. Prose may be wrapped: lines that a
+sentence runs through are searched for sentence marks together.
 
 Everything is a built-in expression over one row: no shuffle, no Python, and
 every text is read whole.
@@ -26,8 +27,12 @@ MAX_LOST_PERCENT = 30
 
 #: A sentence mark, perhaps followed by closing quotes or brackets, at the end of a word.
 SENTENCE_END = r"""[.!?:;…。！？]["'”’»)\]]*(\s|$)"""
+#: In wrapped text a line, with the next line's first word, fills at least this share of the next line's length.
+MIN_FILL_PERCENT = 50
 #: What separates the items of menus and breadcrumbs; a line with three is navigation.
 SEPARATORS = "|»›•·"
+#: No sentence runs on from a line that ends like this: with a sentence mark or a separator.
+LINE_ENDS = rf"""([.!?:;…。！？]["'”’»)\]]*|\s[{SEPARATORS}])\s*$"""
 #: Phrases of cookie banners, script warnings and page furniture.
 BOILERPLATE = (
     r"(?i)\b(enable javascript|javascript is disabled|we use cookies|accept (all )?cookies|cookie policy"
@@ -44,8 +49,34 @@ STUTTER = r"(?:^|\s)(\S+)(?:\s+\1){3}(?:\s|$)"
 CHARS_PER_MARK_RUN = 40
 
 
+def goes_on(line: Column, following: Column) -> Column:
+    """True where the break between two lines may lie inside a sentence.
+
+    The line ends without a sentence mark or separator, and the next one starts in lower case or is
+    not much longer. A menu item or heading right above a paragraph is shorter than that.
+    """
+    first_word = F.length(F.regexp_extract(following, r"^\s*\S+", 0))
+    filled = (F.length(line) + 1 + first_word) * 100 >= F.length(following) * MIN_FILL_PERCENT
+    return F.coalesce(
+        ~line.rlike(LINE_ENDS) & has_word(line) & has_word(following) & (filled | following.rlike(r"^\s*\p{Ll}")), F.lit(False))
+
+
+def passages_of(lines: Column) -> Column:
+    """``lines`` with those that a sentence may run through joined by line feeds; blank lines stand alone."""
+    # Blank lines are never joined to others, so two line feeds in a row only part passages.
+    ended = F.transform(lines, lambda line, i: F.when(
+        (i == F.size(lines) - 1) | goes_on(line, F.get(lines, i + 1)), line).otherwise(F.concat(line, F.lit("\n"))))
+    return F.split(F.array_join(ended, "\n"), "\n\n")
+
+
+def good_lines(passage: Column, n_repeat_words: Column) -> Column:
+    """The lines of ``passage`` that stay: none if it has words but no sentence mark."""
+    stay = F.filter(F.split(passage, "\n"), lambda line: ~line_fails(line, n_repeat_words))
+    return F.when(passage.rlike(SENTENCE_END) | ~has_word(passage), stay).otherwise(F.array().cast("array<string>"))
+
+
 def line_fails(line: Column, n_repeat_words: Column) -> Column:
-    """True for a line with words that the rules remove.
+    """True for a line with words that the rules for single lines remove.
 
     Cheap tests stand before the patterns they guard. ``n_repeat_words`` is the whole
     text's: a word that stands four times in a row makes at least four.
@@ -54,8 +85,7 @@ def line_fails(line: Column, n_repeat_words: Column) -> Column:
     for mark in SEPARATORS:
         separated = separated | line.contains(" " + mark)
     return has_word(line) & (
-        ~line.rlike(SENTENCE_END)
-        | (separated & (F.regexp_count(line, F.lit(f"\\s[{SEPARATORS}](?=\\s|$)")) >= 3))
+        (separated & (F.regexp_count(line, F.lit(f"\\s[{SEPARATORS}](?=\\s|$)")) >= 3))
         | ((F.length(line) <= MAX_BOILERPLATE_CHARS) & line.rlike(BOILERPLATE))
         | ((n_repeat_words >= 4) & line.rlike(STUTTER))
         | (F.regexp_count(line, F.lit(MARK_RUN)) * CHARS_PER_MARK_RUN > F.length(line))
@@ -119,7 +149,7 @@ def _judged(docs: DataFrame, doc_id: str, text: str, max_lost_percent: int) -> D
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
         F.regexp_count("body", F.lit("[#*$%&|<>]")).cast("long").alias("n_symbols"),
         F.filter("lines", has_word).alias("full_lines"),
-        F.filter("lines", lambda line: ~line_fails(line, F.col("n_repeat_words"))).alias("good_lines"),
+        F.flatten(F.transform(passages_of(F.col("lines")), lambda passage: good_lines(passage, F.col("n_repeat_words")))).alias("good_lines"),
     )
     length = lambda lines: F.length(F.array_join(lines, ""))
     rows = rows.select(

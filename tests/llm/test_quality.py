@@ -1,4 +1,5 @@
 import re
+import textwrap
 
 from dexlens.llm.quality import clean_lines
 
@@ -40,5 +41,17 @@ def test_verdicts_keep_prose_and_reject_noise(spark):
     assert clean_lines(docs).where("doc_id = 12").first().clean_text == PROSE
 
 
+def test_wrapped_prose_stays_whole_and_menus_beside_it_go(spark):
+    # Invented texts for the test.
+    sentence = "When the boat had left port, Captain Hansen wrote a long letter to the owners of the line and waited for an answer that never came."
+    story = " ".join(re.sub(r"\b([a-z]+)\b", rf"\1{end}", sentence) for end in "abcdefgh")
+    wrapped = {width: "\n".join(textwrap.wrap(story, width)) for width in (30, 72, 100)}
+    texts = [*wrapped.values(), wrapped[72].replace("\n", "\r\n"), wrapped[72] + "\n\n\n" + wrapped[30].upper()]
+    menu = "Home\nNews\nSport\n"
+    docs = spark.createDataFrame(list(enumerate([*texts, menu + wrapped[72] + "\n" + menu, menu + story + "\nAbout | Contact |\nThe end."])), "doc_id long, text string")
+    got = {r.doc_id: (r.kept, r.clean_text) for r in clean_lines(docs).collect()}
+    assert got == {i: (True, t) for i, t in enumerate([*texts, wrapped[72] + "\n", story + "\nThe end."])}
+
+
 def test_empty_table(spark):
     assert clean_lines(spark.createDataFrame([], "doc_id long, text string")).collect() == []
