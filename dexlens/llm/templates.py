@@ -2,10 +2,10 @@
 
 Lines are parsed by a tree of fixed depth: first by their number of words, then by
 their leading words, with every word that holds a digit read as one variable
-field. In each leaf the line that most documents share stands for a template; the
-leaf's other lines belong to it when enough of their words agree place by place,
-and the places that differ are the template's variable fields. Every other line is
-a template of its own.
+field. In each leaf the most frequent line stands for a template; the leaf's other
+lines belong to it when enough of their words agree place by place, and the places
+that differ are the template's variable fields. The most frequent of the lines left
+over stands for the next template, until every line stands for one or belongs to one.
 
 A template that recurs keeps its lines in the first document that has it, by
 ``doc_id``, and is dropped from all later ones. Repeats inside one document stay.
@@ -20,7 +20,7 @@ document. An empty table gives an empty table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dexlens.llm.words import SPACE_CLASS, words_of
@@ -29,6 +29,8 @@ from dexlens.session import scratch_path
 MIN_WORDS = 5
 LEADING_WORDS = 3
 AGREEING_PERCENT = 70
+#: How many lines of a leaf are tried as templates at once; it changes the speed only.
+TRIED_AT_ONCE = 64
 #: A word with a digit, from its first character on.
 DIGIT_WORD = rf"(?<![^{SPACE_CLASS}])[^{SPACE_CLASS}0-9]*+[0-9][^{SPACE_CLASS}]*"
 
@@ -49,6 +51,30 @@ def _parsed(docs: DataFrame, doc_id: str, text: str, min_words: int, leading_wor
     )
 
 
+def _templates(lines: DataFrame, agreeing_percent: int) -> DataFrame:
+    """``leaf, line, model``: the line that stands for the template of each of ``lines`` (``leaf, line, n, marks``).
+
+    Gives what trying one line after the other would, from the most frequent on.
+    """
+    spark, paths = lines.sparkSession, []
+
+    def agree(a, b):
+        return F.size(F.filter(F.zip_with(a, b, lambda x, y: x == y), lambda same: same)) * 100 >= F.size(a) * agreeing_percent
+
+    none = F.array().cast("array<struct<n: bigint, line: bigint, marks: array<tinyint>>>")
+    most_frequent = Window.partitionBy("leaf").orderBy(F.desc("n"), F.desc("line"))
+    while not paths or not lines.isEmpty():
+        tried = lines.withColumn("at", F.row_number().over(most_frequent)).where(F.col("at") <= TRIED_AT_ONCE)
+        tried = tried.groupBy("leaf").agg(F.sort_array(F.collect_list(F.struct("n", "line", "marks")), asc=False).alias("tried"))
+        models = tried.select("leaf", F.aggregate("tried", none, lambda found, line: F.when(
+            F.exists(found, lambda model: agree(model["marks"], line["marks"])), found).otherwise(F.concat(found, F.array(line)))).alias("models"))
+        model = F.get(F.filter("models", lambda model: agree(model["marks"], F.col("marks"))), F.lit(0))["line"]
+        paths.append(scratch_path(spark, "templates"))
+        lines.join(models, "leaf").select("leaf", "line", "n", "marks", model.alias("model")).write.parquet(paths[-1])
+        lines = spark.read.parquet(paths[-1]).where("model IS NULL").drop("model")
+    return spark.read.parquet(*paths).where("model IS NOT NULL").select("leaf", "line", "model")
+
+
 def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", min_words: int = MIN_WORDS,
                    leading_words: int = LEADING_WORDS, agreeing_percent: int = AGREEING_PERCENT) -> DataFrame:
     """``document, places``: the lines of each document whose template an earlier document has."""
@@ -58,23 +84,16 @@ def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     parsed = spark.read.parquet(path)
 
     first = F.min(F.struct("rank", "document")).alias("first")
-    lines = parsed.groupBy("leaf", "line").agg(first, F.count(F.lit(1)).alias("n"))
-    # The most frequent line of a leaf, as one number: its count above bits of its hash.
-    order = F.call_function("shiftleft", F.least("n", F.lit(2**20 - 1)), F.lit(43)) + F.col("line").bitwiseAND(2**43 - 1)
     path = scratch_path(spark, "distinct-lines")
-    lines.withColumn("order", order).write.parquet(path)
+    parsed.groupBy("leaf", "line").agg(first, F.count(F.lit(1)).alias("n")).write.parquet(path)
     lines = spark.read.parquet(path)
-    shared = lines.groupBy("leaf").agg(F.max("order").alias("order"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
-    models = lines.join(shared, ["leaf", "order"]).groupBy("leaf").agg(F.min("line").alias("model"))
+    shared = lines.groupBy("leaf").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("leaf")
 
     # Words are compared once for each different line of a shared leaf.
     path = scratch_path(spark, "shared-leaves")
-    parsed.select("leaf", "line", "marks").join(models, "leaf").groupBy("leaf", "line", "model").agg(F.first("marks").alias("marks")).write.parquet(path)
-    marks = spark.read.parquet(path)
-    model_marks = marks.where("line = model").select("leaf", F.col("marks").alias("model_marks"))
-    agree = F.size(F.filter(F.zip_with("marks", "model_marks", lambda a, b: a == b), lambda same: same))
-    joined = marks.where("line <> model").join(model_marks, "leaf").where(
-        agree * 100 >= F.size("marks") * agreeing_percent).select("leaf", "line", "model")
+    parsed.select("leaf", "line", "marks").join(shared, "leaf").groupBy("leaf", "line").agg(
+        F.count(F.lit(1)).alias("n"), F.first("marks").alias("marks")).write.parquet(path)
+    joined = _templates(spark.read.parquet(path), agreeing_percent).where("line <> model")
 
     lines = lines.join(joined, ["leaf", "line"], "left").select(
         "leaf", "line", "first", "n", F.coalesce("model", "line").alias("template"))

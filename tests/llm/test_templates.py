@@ -1,3 +1,6 @@
+import pytest
+
+from dexlens.llm import templates
 from dexlens.llm.templates import drop_repeated_lines
 
 # Invented log and page lines for the test.
@@ -21,6 +24,17 @@ def test_recurring_templates_stay_in_the_first_document_only(spark):
     }
 
 
+@pytest.mark.parametrize("tried_at_once", [1, 64])
+def test_every_template_of_a_leaf_is_found(spark, monkeypatch, tried_at_once):
+    # Invented log lines for the test: all have seven words and start alike; four forms recur, each with one field that varies.
+    monkeypatch.setattr(templates, "TRIED_AT_ONCE", tried_at_once)
+    forms = ["the night job {} copied all files", "the night job stopped {} without reason", "the night job found no {} today", "the night job sent mail to {}"]
+    single = "the night job is what woke everybody"
+    docs = [(k * 10 + i, form.format(name)) for k, form in enumerate(forms) for i, name in enumerate(["alpha", "beta", "gamma"])]
+    got = drop_repeated_lines(spark.createDataFrame([*docs, (99, single)], "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text for r in got} == {i: "" if i % 10 else t for i, t in docs} | {99: single}
+
+
 def test_repeated_rows_and_empty_table(spark):
     twice = spark.createDataFrame([ROWS[0], ROWS[0]], "doc_id long, text string, line string")
     assert [r.text for r in drop_repeated_lines(twice).collect()] == [ROWS[0][1]] * 2
