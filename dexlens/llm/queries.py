@@ -1,6 +1,6 @@
 """Ready-made jobs over a folder of corpus tables; each takes ``(spark, source)``.
 
-``source`` holds ``documents``, ``pages`` and ``embeddings`` as Parquet. Vocabulary
+``source`` holds ``documents``, ``pages``, ``embeddings`` and ``benchmark`` as Parquet. Vocabulary
 files are read from the folder named by the environment variable ``TOKENIZER_DIR``.
 """
 
@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dexlens.llm import archives, grammar, licenses, neighbours, packing, pieces, quality, sharding, simhash, templates
+from dexlens.llm import archives, grammar, licenses, neighbours, packing, pieces, quality, search, sharding, simhash, templates, token_counts
 from dexlens.session import scratch_path
 
 SHARDS = 24
@@ -19,6 +19,8 @@ NEIGHBOURS = 20
 QUERY_EVERY = 20
 SHINGLE_WORDS = 4
 MAX_BITS = 4
+BEST_DOCUMENTS = 10
+CONTEXT_TOKENS = 1024
 
 
 def read(spark: SparkSession, source: str, table: str) -> DataFrame:
@@ -85,3 +87,16 @@ def piece_encoding(spark: SparkSession, source: str) -> DataFrame:
     docs = read(spark, source, "documents").select("doc_id", "text").withColumn("ids", pieces.encode_pieces(F.col("text"), path))
     restored = pieces.decode_pieces(F.col("ids"), path) == F.coalesce("text", F.lit(""))
     return docs.select("doc_id", "ids", (F.octet_length("ids") / 4).cast("long").alias("n_pieces"), restored.alias("restored"))
+
+
+def ranked_search(spark: SparkSession, source: str) -> DataFrame:
+    """Indexes all documents and lists the best ones for each benchmark item."""
+    index = search.index_documents(read(spark, source, "documents"), scratch_path(spark, "index"))
+    return search.search(index, read(spark, source, "benchmark"), BEST_DOCUMENTS)
+
+
+def document_tokens(spark: SparkSession, source: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it exceeds the context; counts start from an empty table."""
+    docs = read(spark, source, "documents")
+    counts = token_counts.count_tokens(docs, vocabulary("byte_bpe_50k.json"), scratch_path(spark, "token_counts"))
+    return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
