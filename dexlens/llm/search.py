@@ -25,7 +25,7 @@ SEGMENT_DOCUMENTS = 100_000
 BLOCK = 128
 #: Queries are answered in blocks of about this many words, so that those of one block fit in memory.
 QUERY_WORDS = 100_000
-FIRST_DOCUMENTS, NEXT_DOCUMENTS = 1024, 8192
+FIRST_DOCUMENTS, NEXT_DOCUMENTS = 2048, 16_384
 #: Words are runs of ASCII letters and digits and of all characters beyond ASCII; only A-Z are lower-cased.
 _LETTERS = bytes(c if c > 127 or chr(c).isalnum() else 32 for c in range(256)).lower()
 #: The row without a term holds its segment's documents: their ids in ``postings``, their lengths in ``last_documents``.
