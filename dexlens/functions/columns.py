@@ -116,6 +116,11 @@ def _field(c: Column, text: bool) -> Column:
     return F.coalesce(s, F.lit("~"))
 
 
+def exact_text(column: str) -> Column:
+    """A column as text that no other value of it gives, NULL included; texts of several columns can be joined."""
+    return _field(F.col(column), True)
+
+
 # Columns of the row key, in order: (name, is_text). Trade columns, then the
 # matched pool and its corrected reserves.
 ROW_KEY_FIELDS = [

@@ -85,6 +85,40 @@ def find_sandwiches(df: DataFrame, with_date: bool = False) -> DataFrame:
     )
 
 
+def multi_victim_sandwiches(df: DataFrame) -> DataFrame:
+    """Attacks with any number of victims between an attacker's two trades; takes matched rows with their metrics.
+
+    Trades at consecutive indexes that go the same way form a run. Where the next trade
+    turns the other way, it closes an attack if its wallet's last trade lies in that run
+    with others behind it: those are the victims. A run ends once, so no victim belongs
+    to two attacks.
+    """
+    pool = Window.partitionBy(MARKET, "slot")
+    order = ("tx_idx", "transaction_id")
+    rows = df.where(F.col(MARKET).isNotNull()).withColumns({
+        "_place": F.row_number().over(pool.orderBy(*order)),
+        "_next": F.col("tx_idx") - _prev("tx_idx") == 1,
+        "_turns": F.col("direction") != _prev("direction"),
+    })
+    starts = ~F.coalesce(F.col("_next") & ~F.col("_turns"), F.lit(False))
+    rows = rows.withColumn("_run", F.sum(starts.cast("int")).over(pool.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)))
+    front = F.struct(F.col("_place").alias("place"), F.col("_run").alias("run"), "tx_idx", "direction", "signature")
+    rows = rows.withColumn("_front", F.lag(front).over(Window.partitionBy(MARKET, "slot", "signing_wallet").orderBy("_place")))
+    closes = F.col("_next") & F.col("_turns") & (F.col("_front.run") == F.col("_run") - 1) & (F.col("_front.place") < F.col("_place") - 1)
+    attack = F.struct(
+        F.col("_front.place").alias("place"), F.col("_front.tx_idx").alias("front_tx_idx"), F.col("tx_idx").alias("back_tx_idx"),
+        F.col("_front.direction").alias("mev_type"), F.col("signing_wallet").alias("attacker_wallet"),
+        F.col("_front.signature").alias("front_signature"), F.col("signature").alias("back_signature"),
+    )
+    later = pool.orderBy(F.desc("_place")).rowsBetween(Window.unboundedPreceding, -1)
+    victims = rows.withColumn("_attack", F.last(F.when(closes, attack), ignorenulls=True).over(later)).where("_place > _attack.place")
+    return victims.groupBy(MARKET, "slot", "_attack").agg(
+        F.count(F.lit(1)).alias("victims"),
+        F.size(F.collect_set("signing_wallet")).cast("long").alias("victim_wallets"),
+        F.sum("sol_amount").alias("victim_sol"),
+    ).select(MARKET, "slot", "_attack.*", "victims", "victim_wallets", "victim_sol").drop("place")
+
+
 def sandwich_listing(df: DataFrame) -> DataFrame:
     """All sandwiches in chain order per pool, numbered, with the SOL of the three trades and the pool's price.
 

@@ -19,6 +19,7 @@ from dexlens.operators.tokens import listed_first_trades, new_tokens, replay_fir
 from dexlens.plans.batch import Settings, first_trade_table, load_inputs, price_table
 from dexlens.plans.tables import (
     DATE,
+    TRADE_KEY,
     append_first_trades,
     append_new,
     clear_dates,
@@ -67,7 +68,9 @@ def enrich_window(spark: SparkSession, source: str, target: str, state: str, sta
 
     Only trades and swaps inside the range are read (the filter reaches the
     Parquet scan); prices come from all stored candle pages, or from ``prices``
-    when a caller running many cycles has prepared them once.
+    when a caller running many cycles has prepared them once. A trade that is stored
+    already stays as it is, also when its swap has arrived since; see
+    ``dexlens.plans.maintenance.repair_stored_windows`` for those.
     """
     s, e = _parse(start), _parse(end)
     days = range_days(s, e, include_end)
@@ -84,7 +87,7 @@ def enrich_window(spark: SparkSession, source: str, target: str, state: str, sta
     rows = enrich(trades, swaps, prices, dictionary, settings.native_mint,
                   settings.token_decimals, settings.native_decimals, settings.local_zone)
     upper = e if include_end else e - dt.timedelta(seconds=1)
-    return append_new(rows, target, dates=days, time_range=(s.strftime(FORMAT), upper.strftime(FORMAT)))
+    return append_new(rows, target, dates=days, time_range=(s.strftime(FORMAT), upper.strftime(FORMAT)), keys=TRADE_KEY)
 
 
 def cycle_ranges(start, end, step: dt.timedelta) -> list[tuple[dt.datetime, dt.datetime]]:

@@ -17,7 +17,7 @@ from dexlens.operators import mev, quality, reports, tokens, wallets
 from dexlens.operators.normalize import normalize_swaps as _normalize_swaps
 from dexlens.operators.normalize import prepare_trades as _prepare_trades
 from dexlens.operators.normalize import time_window as _time_window
-from dexlens.plans import batch, cycles, tables
+from dexlens.plans import batch, cycles, staging, tables
 from dexlens.session import scratch_path
 from dexlens.sources import candles
 from dexlens.sources.tables import read_candle_pages, read_first_trades, read_swaps, read_trades
@@ -27,6 +27,7 @@ EXAMPLE_WINDOW = ("2025-02-15 23:55:00", "2025-02-16 00:05:00")
 EXAMPLE_DAY = "2025-02-16"
 EXAMPLE_REBUILD = ["2025-02-16", "2025-02-17"]
 EXAMPLE_REPORT_DAYS = ("2025-02-15", "2025-02-19")
+EXAMPLE_GROUPS = 8
 EXAMPLE_OVERLAP = (("2025-02-14 00:00:00", "2025-02-17 00:00:00"), ("2025-02-16 00:00:00", "2025-02-21 00:00:00"))
 
 
@@ -181,6 +182,12 @@ def rebuild_days(spark: SparkSession, source: str) -> DataFrame:
     return cycles.rebuild_days(spark, source, target, EXAMPLE_REBUILD)
 
 
+def stage_raw_tables(spark: SparkSession, source: str) -> DataFrame:
+    """Stores the clean raw tables and counts their rows per date."""
+    location = scratch_path(spark, "staged")
+    return staging.stage_raw_tables(spark, source, location, staging.table_names(location), EXAMPLE_GROUPS)
+
+
 def duplicate_key_audit(spark: SparkSession, source: str) -> DataFrame:
     """Keys stored more than once in a freshly written enriched table (empty when correct)."""
     table = enriched_trades(spark, source)
@@ -193,6 +200,10 @@ def sandwiches(spark: SparkSession, source: str) -> DataFrame:
     return mev.find_sandwiches(_matched(spark, source))
 
 
+def multi_victim_sandwiches(spark: SparkSession, source: str) -> DataFrame:
+    return mev.multi_victim_sandwiches(en.add_metrics(_matched(spark, source)))
+
+
 def sandwich_listing(spark: SparkSession, source: str) -> DataFrame:
     return mev.sandwich_listing(en.add_metrics(_matched(spark, source)))
 
