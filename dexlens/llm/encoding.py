@@ -34,12 +34,12 @@ CACHED_PIECES = 1_000_000
 
 
 class _Known(dict):
-    """Ids by piece; a piece is encoded when it is first looked up."""
+    """Ids by piece (text, or UTF-8 between white space); a piece is encoded when it is first looked up."""
 
     def __init__(self, encode):
         self.encode = encode
 
-    def __missing__(self, piece: str) -> bytes:
+    def __missing__(self, piece: str | bytes) -> bytes:
         self[piece] = ids = self.encode(piece)
         return ids
 
@@ -61,7 +61,7 @@ class Encoder:
         self.keeps_space = keeps_space
         self.pieces = (_WITH_SPACE if keeps_space else _WITHOUT_SPACE).findall
         self.bytes_of = [i.to_bytes(4, "little") for i in range(self.tokenizer.get_vocab_size())]
-        self.known = _Known(self.ids_of)
+        self.known = _Known(self.ids_of if keeps_space else self.ids_between_spaces)
 
     def ids_of(self, piece: str) -> bytes:
         """The ids of one piece, without looking at the known ones."""
@@ -70,6 +70,13 @@ class Encoder:
             return b"".join([self.bytes_of[token.id] for token in self.merges(word)])
         return b"".join(map(self.bytes_of.__getitem__, self.tokenizer.encode(piece, add_special_tokens=False).ids))
 
+    def ids_between_spaces(self, piece: bytes) -> bytes:
+        """The ids of a piece without white space; words and marks in it that stand alone are looked up in turn."""
+        if self.lowers and piece.isalpha():  # ASCII letters only
+            return b"".join([self.bytes_of[token.id] for token in self.merges(piece.lower().decode())])
+        parts = self.pieces(piece.decode())
+        return self.ids_of(parts[0]) if len(parts) == 1 else b"".join([self.known[part.encode()] for part in parts])
+
     def encode(self, text: str | None) -> bytes:
         if not text:
             return b""
@@ -77,7 +84,8 @@ class Encoder:
             return self.ids_of(text)
         if len(self.known) > CACHED_PIECES:
             self.known.clear()
-        return b"".join(map(self.known.__getitem__, self.pieces(text)))
+        pieces = self.pieces(text) if self.keeps_space else text.encode().split()
+        return b"".join(map(self.known.__getitem__, pieces))
 
 
 @lru_cache(maxsize=1)

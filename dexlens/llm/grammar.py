@@ -39,7 +39,7 @@ _SLOTS = 1 << 20
 
 
 def _frequent(pairs: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """``(places, number of the pair there, pairs)`` for the at most ``most`` pairs that occur most often."""
+    """``(places, number of the pair there, pairs)`` for the at most ``most`` pairs that occur most often, ties by pair."""
     slots = (pairs * 0x9E3779B97F4A7C15 >> np.uint64(44)).astype(np.int64)
     counts = np.bincount(slots, minlength=_SLOTS)
     least = max(LEAST_COUNT, int(np.partition(counts, -most)[-most]))
@@ -47,7 +47,8 @@ def _frequent(pairs: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray, np.
     found, back, n = np.unique(pairs[at], return_inverse=True, return_counts=True)
     keep = n >= LEAST_COUNT
     if keep.sum() > most:
-        keep &= n > np.partition(n, -most)[-most]
+        keep = np.zeros(len(n), bool)
+        keep[np.argsort(-n, kind="stable")[:most]] = True
     here = keep[back]
     return at[here], (np.cumsum(keep) - 1)[back[here]], found[keep]
 
