@@ -1,4 +1,5 @@
 import os
+import random
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -20,19 +21,32 @@ def best_score(mine, text):
     return best[-1]
 
 
-def test_search_finds_the_best_segmentation():
-    """Also no worse than the library's search, which it runs when the vocabulary is marked as a unigram model."""
+TEXTS = ["The quick brown fox jumped over it. " * 5, "unbelievably", " lead", "trail  ", "a\n\nb", "▁▁x ▁"]
+
+
+def test_ids_are_those_of_the_library():
+    """On odd texts, and on random words made of frequent letters, whose merges compete."""
+    rng, mine = random.Random(8), Pieces(PATH)
+    words = ["".join(rng.choices("theinrasod.'-é", k=rng.randint(1, 14))) for _ in range(20_000)]
+    for text in [*odd_texts(300), *TEXTS, *(" ".join(words[i:i + 50]) for i in range(0, len(words), 50))]:
+        assert np.frombuffer(mine.encode(text), "<u4").tolist() == mine.model.encode(text), repr(text)
+
+
+def test_unigram_search_finds_the_best_segmentation(tmp_path):
+    """The same pieces marked as a unigram model, whose scores add up; also no worse than the library's search."""
     model = sentencepiece_model_pb2.ModelProto()
     with open(PATH, "rb") as file:
         model.ParseFromString(file.read())
     model.trainer_spec.model_type = 1
-    library, mine = SentencePieceProcessor(model_proto=model.SerializeToString()), Pieces(PATH)
+    path = tmp_path / "unigram.model"
+    path.write_bytes(model.SerializeToString())
+    library, mine = SentencePieceProcessor(model_file=str(path)), Pieces(str(path))
 
     def score(text, ids):
         spelled = sum(c not in mine.single for c in text)
         return sum(library.get_score(i) for i in ids if not library.is_byte(i)) + mine.unknown * spelled
 
-    for text in odd_texts(150) + ["The quick brown fox jumped over it. " * 5, "unbelievably", " lead", "trail  ", "a\n\nb"]:
+    for text in odd_texts(150) + TEXTS:
         normal = mine.model.normalize(text)
         ids = np.frombuffer(mine.encode(text), "<u4").tolist()
         assert score(normal, ids) == best_score(mine, normal) >= score(normal, library.encode(text)), repr(text)
