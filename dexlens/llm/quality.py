@@ -25,14 +25,18 @@ MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 MAX_LOST_PERCENT = 30
 
+#: Sentence marks: Latin, Greek and Cyrillic; Chinese and Japanese; Hindi; Urdu and Arabic; Armenian; Ethiopic; Burmese; Khmer; Tibetan.
+MARKS = ".!?:;…" "。！？" "।॥" "۔؟؛" "։" "።፧" "။" "។" "།"
+#: Thai and Lao end sentences without a mark.
+UNMARKED = r"[\u0E00-\u0EFF]"
 #: A sentence mark, perhaps followed by closing quotes or brackets, at the end of a word.
-SENTENCE_END = r"""[.!?:;…。！？]["'”’»)\]]*(\s|$)"""
+SENTENCE_END = rf"""[{MARKS}]["'”’»)\]]*(\s|$)"""
 #: In wrapped text a line, with the next line's first word, fills at least this share of the next line's length.
 MIN_FILL_PERCENT = 50
 #: What separates the items of menus and breadcrumbs; a line with three is navigation.
 SEPARATORS = "|»›•·"
 #: No sentence runs on from a line that ends like this: with a sentence mark or a separator.
-LINE_ENDS = rf"""([.!?:;…。！？]["'”’»)\]]*|\s[{SEPARATORS}])\s*$"""
+LINE_ENDS = rf"""([{MARKS}]["'”’»)\]]*|\s[{SEPARATORS}])\s*$"""
 #: Phrases of cookie banners, script warnings and page furniture.
 BOILERPLATE = (
     r"(?i)\b(enable javascript|javascript is disabled|we use cookies|accept (all )?cookies|cookie policy"
@@ -70,9 +74,9 @@ def passages_of(lines: Column) -> Column:
 
 
 def good_lines(passage: Column, n_repeat_words: Column) -> Column:
-    """The lines of ``passage`` that stay: none if it has words but no sentence mark."""
+    """The lines of ``passage`` that stay: none if it has words but no sentence mark, though its script has them."""
     stay = F.filter(F.split(passage, "\n"), lambda line: ~line_fails(line, n_repeat_words))
-    return F.when(passage.rlike(SENTENCE_END) | ~has_word(passage), stay).otherwise(F.array().cast("array<string>"))
+    return F.when(passage.rlike(SENTENCE_END) | ~has_word(passage) | passage.rlike(UNMARKED), stay).otherwise(F.array().cast("array<string>"))
 
 
 def line_fails(line: Column, n_repeat_words: Column) -> Column:

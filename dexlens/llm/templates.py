@@ -29,14 +29,17 @@ from dexlens.session import scratch_path
 MIN_WORDS = 5
 LEADING_WORDS = 3
 AGREEING_PERCENT = 70
-#: How many lines of a leaf are tried as templates at once; it changes the speed only.
+#: How many lines of a leaf are tried as templates at first, and twice as many each time after; it changes the speed only.
 TRIED_AT_ONCE = 64
+#: In lines of up to so many words, words are compared by 64-bit hashes. Longer lines, most of the text, keep a byte
+#: a word: there a place that differs looks equal once in 256, and only lines that nearly agree can pass by that.
+EXACT_WORDS = 24
 #: A word with a digit, from its first character on.
 DIGIT_WORD = rf"(?<![^{SPACE_CLASS}])[^{SPACE_CLASS}0-9]*+[0-9][^{SPACE_CLASS}]*"
 
 
 def _parsed(docs: DataFrame, doc_id: str, text: str, min_words: int, leading_words: int) -> DataFrame:
-    """One row per long enough line: its document, place, leaf, hash and one byte per word."""
+    """One row per long enough line: its document, place, leaf, hash and its words' hashes."""
     line = F.when(F.col("line").rlike("[0-9]"), F.regexp_replace("line", DIGIT_WORD, "0")).otherwise(F.col("line"))
     lines = docs.select(
         F.xxhash64(doc_id, text).alias("document"), F.coalesce(F.col(doc_id).cast("long"), F.lit(2**63 - 1)).alias("rank"),
@@ -47,30 +50,36 @@ def _parsed(docs: DataFrame, doc_id: str, text: str, min_words: int, leading_wor
         "document", "rank", "place",
         F.xxhash64(F.size("words"), *[F.get("words", F.lit(i)) for i in range(leading_words)]).alias("leaf"),
         F.xxhash64("words").alias("line"),
-        F.transform("words", lambda w: F.hash(w).bitwiseAND(127).cast("tinyint")).alias("marks"),
+        F.when(F.size("words") <= EXACT_WORDS, F.transform("words", lambda w: F.xxhash64(w))).alias("words"),
+        F.when(F.size("words") > EXACT_WORDS, F.transform("words", lambda w: (F.hash(w).bitwiseAND(255) - 128).cast("tinyint"))).alias("marks"),
     )
 
 
 def _templates(lines: DataFrame, agreeing_percent: int) -> DataFrame:
-    """``leaf, line, model``: the line that stands for the template of each of ``lines`` (``leaf, line, n, marks``).
+    """``leaf, line, model``: the line that stands for the template of each of ``lines`` (``leaf, line, n, words, marks``).
 
     Gives what trying one line after the other would, from the most frequent on.
     """
     spark, paths = lines.sparkSession, []
 
     def agree(a, b):
-        return F.size(F.filter(F.zip_with(a, b, lambda x, y: x == y), lambda same: same)) * 100 >= F.size(a) * agreeing_percent
+        """All lines of a leaf have as many words, so both have ``words`` or both have ``marks``."""
+        def share(kind):
+            return F.size(F.filter(F.zip_with(a[kind], b[kind], lambda x, y: x == y), lambda same: same)) * 100 >= F.size(a[kind]) * agreeing_percent
 
-    none = F.array().cast("array<struct<n: bigint, line: bigint, marks: array<tinyint>>>")
+        return F.when(a["words"].isNotNull(), share("words")).otherwise(share("marks"))
+
+    none = F.array().cast("array<struct<n: bigint, line: bigint, words: array<bigint>, marks: array<tinyint>>>")
     most_frequent = Window.partitionBy("leaf").orderBy(F.desc("n"), F.desc("line"))
     while not paths or not lines.isEmpty():
-        tried = lines.withColumn("at", F.row_number().over(most_frequent)).where(F.col("at") <= TRIED_AT_ONCE)
-        tried = tried.groupBy("leaf").agg(F.sort_array(F.collect_list(F.struct("n", "line", "marks")), asc=False).alias("tried"))
+        tried = lines.withColumn("at", F.row_number().over(most_frequent)).where(F.col("at") <= TRIED_AT_ONCE * 2 ** len(paths))
+        tried = tried.groupBy("leaf").agg(F.sort_array(F.collect_list(F.struct("n", "line", "words", "marks")), asc=False).alias("tried"))
         models = tried.select("leaf", F.aggregate("tried", none, lambda found, line: F.when(
-            F.exists(found, lambda model: agree(model["marks"], line["marks"])), found).otherwise(F.concat(found, F.array(line)))).alias("models"))
-        model = F.get(F.filter("models", lambda model: agree(model["marks"], F.col("marks"))), F.lit(0))["line"]
+            F.exists(found, lambda model: agree(model, line)), found).otherwise(F.concat(found, F.array(line)))).alias("models"))
+        itself = F.struct("words", "marks")
+        model = F.get(F.filter("models", lambda model: agree(model, itself)), F.lit(0))["line"]
         paths.append(scratch_path(spark, "templates"))
-        lines.join(models, "leaf").select("leaf", "line", "n", "marks", model.alias("model")).write.parquet(paths[-1])
+        lines.join(models, "leaf").select("leaf", "line", "n", "words", "marks", model.alias("model")).write.parquet(paths[-1])
         lines = spark.read.parquet(paths[-1]).where("model IS NULL").drop("model")
     return spark.read.parquet(*paths).where("model IS NOT NULL").select("leaf", "line", "model")
 
@@ -91,8 +100,8 @@ def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
     # Words are compared once for each different line of a shared leaf.
     path = scratch_path(spark, "shared-leaves")
-    parsed.select("leaf", "line", "marks").join(shared, "leaf").groupBy("leaf", "line").agg(
-        F.count(F.lit(1)).alias("n"), F.first("marks").alias("marks")).write.parquet(path)
+    parsed.select("leaf", "line", "words", "marks").join(shared, "leaf").groupBy("leaf", "line").agg(
+        F.count(F.lit(1)).alias("n"), F.first("words").alias("words"), F.first("marks").alias("marks")).write.parquet(path)
     joined = _templates(spark.read.parquet(path), agreeing_percent).where("line <> model")
 
     lines = lines.join(joined, ["leaf", "line"], "left").select(
@@ -107,8 +116,11 @@ def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
 def drop_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", **settings) -> DataFrame:
     """``docs`` with ``text`` freed of repeated lines, and ``n_lines_dropped``; all other columns as they were."""
-    found = repeated_lines(docs, doc_id, text, **settings).withColumnsRenamed({"document": "_document", "places": "_places"})
-    keyed = docs.withColumn("_key", F.xxhash64(doc_id, text)).join(found, F.col("_key") == F.col("_document"), "left")
-    kept = F.filter(F.split(text, "\n"), lambda _, place: ~F.array_contains("_places", place))
-    cleaned = F.when(F.col("_places").isNull(), F.col(text)).otherwise(F.array_join(kept, "\n"))
-    return keyed.withColumns({text: cleaned, "n_lines_dropped": F.coalesce(F.size("_places"), F.lit(0))}).drop("_key", "_document", "_places")
+    found = repeated_lines(docs, doc_id, text, **settings)
+    row = F.struct(*docs.columns)
+    keyed = docs.select(F.xxhash64(doc_id, text).alias("document"), row.alias("row")).join(found, "document", "left")
+    body = F.col("row")[text]
+    kept = F.filter(F.split(body, "\n"), lambda _, place: ~F.array_contains("places", place))
+    cleaned = F.when(F.col("places").isNull(), body).otherwise(F.array_join(kept, "\n"))
+    columns = [cleaned.alias(c) if c == text else F.col("row")[c].alias(c) for c in docs.columns if c != "n_lines_dropped"]
+    return keyed.select(*columns, F.coalesce(F.size("places"), F.lit(0)).alias("n_lines_dropped"))

@@ -53,5 +53,17 @@ def test_wrapped_prose_stays_whole_and_menus_beside_it_go(spark):
     assert got == {i: (True, t) for i, t in enumerate([*texts, wrapped[72] + "\n", story + "\nThe end."])}
 
 
+def test_prose_of_other_scripts_stays_and_menus_in_it_go(spark):
+    # Invented texts for the test: sixty different words each, and a menu.
+    scripts = {"Hindi": (0x0915, "।"), "Urdu": (0x0627, "۔"), "Armenian": (0x0561, "։"), "Thai": (0x0E01, ""), "Amharic": (0x1200, "።"), "Russian": (0x0430, ".")}
+    rows, prose = [], {}
+    for name, (first, mark) in scripts.items():
+        words = [chr(first + i % 9) + chr(first + i // 9) + chr(first + i % 7) for i in range(60)]
+        prose[name] = "\n".join(" ".join(words[i:i + 12]) + mark for i in range(0, 60, 12))
+        rows += [(name, prose[name] + "\n\n" + " | ".join(words[:6]))]
+    got = {r.doc_id: (r.kept, r.clean_text.strip()) for r in clean_lines(spark.createDataFrame(rows, "doc_id string, text string")).collect()}
+    assert got == {name: (True, text) for name, text in prose.items()}
+
+
 def test_empty_table(spark):
     assert clean_lines(spark.createDataFrame([], "doc_id long, text string")).collect() == []

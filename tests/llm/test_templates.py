@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from dexlens.llm import templates
 from dexlens.llm.templates import drop_repeated_lines
@@ -35,6 +36,15 @@ def test_every_template_of_a_leaf_is_found(spark, monkeypatch, tried_at_once):
     assert {r.doc_id: r.text for r in got} == {i: "" if i % 10 else t for i, t in docs} | {99: single}
 
 
+def test_unrelated_lines_that_start_alike_stay(spark):
+    # Invented lines for the test: three of five words agree, four would have to.
+    docs = spark.range(3000).selectExpr("id AS doc_id", "concat('the night job a', id, 'x b', id, 'y') AS text", "'mine' AS _key")
+    docs = docs.withColumn("text", F.translate("text", "0123456789", "qwertzuiop"))
+    got = drop_repeated_lines(docs)
+    assert got.columns == [*docs.columns, "n_lines_dropped"]
+    assert got.where("n_lines_dropped = 0 AND _key = 'mine'").count() == 3000
+
+
 def test_repeated_rows_and_empty_table(spark):
     twice = spark.createDataFrame([ROWS[0], ROWS[0]], "doc_id long, text string, line string")
     assert [r.text for r in drop_repeated_lines(twice).collect()] == [ROWS[0][1]] * 2
