@@ -17,7 +17,7 @@ from dexlens.operators import mev, quality, reports, tokens, wallets
 from dexlens.operators.normalize import normalize_swaps as _normalize_swaps
 from dexlens.operators.normalize import prepare_trades as _prepare_trades
 from dexlens.operators.normalize import time_window as _time_window
-from dexlens.plans import batch, cycles, staging, tables
+from dexlens.plans import batch, cycles, staging, summaries, tables
 from dexlens.session import scratch_path
 from dexlens.sources import candles
 from dexlens.sources.tables import read_candle_pages, read_first_trades, read_swaps, read_trades
@@ -200,6 +200,13 @@ def sandwiches(spark: SparkSession, source: str) -> DataFrame:
     return mev.find_sandwiches(_matched(spark, source))
 
 
+def coin_range_report(spark: SparkSession, source: str) -> DataFrame:
+    """Stores daily summaries of the enriched rows and answers a range of days from them."""
+    path = scratch_path(spark, "summaries")
+    summaries.store_summaries(_base(spark, source), path)
+    return summaries.coin_range_report(spark, path, *EXAMPLE_REPORT_DAYS)
+
+
 def multi_victim_sandwiches(spark: SparkSession, source: str) -> DataFrame:
     return mev.multi_victim_sandwiches(en.add_metrics(_matched(spark, source)))
 
@@ -412,6 +419,17 @@ def stream_enriched(spark: SparkSession, source: str) -> DataFrame:
     return batch.read_enriched(spark, target)
 
 
+def stream_matched_trades(spark: SparkSession, source: str) -> DataFrame:
+    """Both tables read as streams and then declared finished."""
+    from dexlens.streaming import matching
+
+    work = scratch_path(spark, "stream_matches")
+    query = matching.match_stream(*_streams(spark, source), f"{work}/matches", f"{work}/checkpoint")
+    query.awaitTermination()
+    matching.finish_matches(read_trades(spark, source), query, f"{work}/matches")
+    return matching.read_matches(spark, f"{work}/matches")
+
+
 def stream_sandwich_alerts(spark: SparkSession, source: str) -> DataFrame:
     from dexlens.streaming import jobs
 
