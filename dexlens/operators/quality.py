@@ -100,25 +100,45 @@ def zero_reserve_swaps(swaps: DataFrame) -> DataFrame:
     return swaps.where(bad).distinct().select("signature", "raydium_market_id", "block_time", *raw)
 
 
+def _chained(rows: Column) -> Column:
+    """The swaps of one transaction in one pool, sorted by reserves, put so that each begins where the one before ended.
+
+    The first one, and the next after a break, begins where no other that is left ends.
+    """
+    at = lambda row, moment: F.struct(*[row[f"{side}_pool_balance_{moment}_corrected"] for side in ("base", "quote")])
+
+    def step(state: Column, _: Column) -> Column:
+        done, left = state["done"], state["left"]
+        last = F.get(done, F.size(done) - 1)
+        follows = F.filter(left, lambda row: last.isNotNull() & at(row, "before").eqNullSafe(at(last, "after")))
+        begins = F.filter(left, lambda row: ~F.exists(
+            left, lambda other: ~other.eqNullSafe(row) & at(other, "after").eqNullSafe(at(row, "before"))))
+        taken = F.coalesce(*[F.get(rows, F.lit(0)) for rows in (follows, begins, left)])
+        return F.struct(F.concat(done, F.array(taken)).alias("done"), F.filter(left, lambda row: ~row.eqNullSafe(taken)).alias("left"))
+
+    none = F.filter(rows, lambda _: F.lit(False))
+    ordered = F.aggregate(rows, F.struct(none.alias("done"), rows.alias("left")), step, lambda state: state["done"])
+    return F.when(F.size(rows) == 1, rows).otherwise(ordered)
+
+
 def reserve_continuity_breaks(trades: DataFrame, swaps: DataFrame, native_mint: str = SOL_MINT) -> DataFrame:
     """Swaps whose before-reserves differ from the previous swap's after-reserves in the same pool.
 
-    Rows are ordered per pool by (slot, tx_idx, signature). Swaps of one transaction
-    follow the way its SOL reserve moves: falling from the highest, rising from the
-    lowest. A pool's history is one
-    long sequence, so the previous row is found with ``sequence_lag``, which
+    Rows are ordered per pool by (slot, tx_idx, signature), and swaps of one
+    transaction by their reserves (see ``_chained``). A pool's history is one long sequence, so the previous row is found with ``sequence_lag``, which
     range-partitions the sequence instead of sending a whole pool to one task.
     """
     from dexlens.operators.enrich import matched_trades
 
     m = matched_trades(trades, swaps, native_mint).where(F.col("raydium_market_id").isNotNull())
-    rows = m.select("raydium_market_id", "slot", "tx_idx", "signature", *RESERVES).distinct()
-    sol = F.col("base_pool_balance_before_corrected")
-    falls = F.col("base_pool_balance_after_corrected") < sol
+    place = ["raydium_market_id", "slot", "tx_idx", "signature"]
+    reserves = F.struct(*[f"{side}_pool_balance_{moment}_corrected" for moment in ("before", "after") for side in ("base", "quote")])
+    swaps = m.groupBy(*place).agg(F.sort_array(F.collect_set(reserves)).alias("swaps"))
+    rows = swaps.select(*place, F.posexplode(_chained(F.col("swaps"))).alias("_step", "swap"))
     out = sequence_lag(
-        rows.withColumn("_step", F.when(falls, -sol).otherwise(sol)),
+        rows.select(*place, "_step", "swap.*"),
         ["raydium_market_id"],
-        ["slot", "tx_idx", "signature", "_step", *RESERVES],
+        ["slot", "tx_idx", "signature", "_step"],
         ["slot", "tx_idx", "base_pool_balance_after_corrected", "quote_pool_balance_after_corrected"],
     ).withColumns(
         {

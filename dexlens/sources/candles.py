@@ -71,10 +71,12 @@ def candle_page_quarantine(pages: DataFrame) -> DataFrame:
     ``malformed``: the body is not valid JSON, or JSON of another shape.
     An empty array is a valid, if empty, answer and is not set aside.
     """
+    # In brackets, stray text behind an object is no JSON either.
+    is_one_value = F.size(F.from_json(F.concat(F.lit("["), "body", F.lit("]")), "array<string>")) == 1
     return pages.where(_body().isNull()).select(
         "page_id",
         "fetched_at",
-        F.when(F.json_object_keys("body").isNotNull(), F.lit("error"))
+        F.when(is_one_value & F.json_object_keys("body").isNotNull(), F.lit("error"))
         .otherwise(F.lit("malformed"))
         .alias("reason"),
     )

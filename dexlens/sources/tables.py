@@ -17,9 +17,9 @@ from dexlens.session import use_utc
 
 
 def table_path(location: str, name: str) -> str:
-    """``location`` itself when it names a table, else ``location/name.parquet``."""
+    """``location`` itself when it names a table (``trades`` or ``*.parquet``), else ``location/name.parquet``."""
     candidate = os.path.join(location, f"{name}.parquet")
-    if location.rstrip("/").endswith(".parquet") or location.rstrip("/").endswith(name):
+    if location.rstrip("/").endswith(".parquet") or os.path.basename(location.rstrip("/")) == name:
         return location
     return candidate
 

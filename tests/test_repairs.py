@@ -57,10 +57,19 @@ def test_minutes_without_a_price(spark):
 
 def test_stray_text_behind_candles_is_malformed(spark):
     good = "[[1,2,3,4,5,6,7,8,9,10,11,12]]"
-    bodies = [good, f" {good}\n", good + " x", good + good, f"{good},{good}", '{"code":1}', good[:-1], "[]", None]  # made up for the test
+    bodies = [good, f" {good}\n", good + " x", good + good, f"{good},{good}", '{"code":1}', good[:-1], "[]", None, '{"code":1} x']  # made up for the test
     pages = spark.createDataFrame([(i, LATE, "SOLUSDT", 0, 0, b) for i, b in enumerate(bodies)], CANDLE_PAGES)
     assert {r.page_id for r in decode_candles(pages).collect()} == {0, 1}
-    assert {r.page_id: r.reason for r in candle_page_quarantine(pages).collect()} == {2: "malformed", 3: "malformed", 4: "malformed", 5: "error", 6: "malformed", 8: "malformed"}
+    assert {r.page_id: r.reason for r in candle_page_quarantine(pages).collect()} == {2: "malformed", 3: "malformed", 4: "malformed", 5: "error", 6: "malformed", 8: "malformed", 9: "malformed"}
+
+
+def test_a_buy_and_a_sale_of_one_transaction_follow_their_reserves(spark):
+    """The buy begins where the pool stood; sorted by direction the sale would come first. Where nothing fits, the smallest reserve does."""
+    one = [("s0", "B", 100, 90, 50, 55), ("s1", "B", 90, 80, 55, 60), ("s1", "S", 80, 85, 60, 57), ("s2", "B", 85, 70, 57, 65), ("s2", "B", 60, 50, 70, 80)]
+    rows = [(LATE, s, "pool", "coin", SOL_MINT, d, q0, q1, b0, b1) for s, d, b0, b1, q0, q1 in one]
+    trades = [(LATE, s, "wallet", "coin", d, slot, 1, 10, -20, None, None, 1, 1) for slot, s in enumerate(["s0", "s1", "s2"]) for d in "BS"]
+    breaks = reserve_continuity_breaks(spark.createDataFrame(trades, TRADES), spark.createDataFrame(rows, SWAPS)).collect()
+    assert [(r.signature, r.base_gap, r.quote_gap) for r in breaks] == [("s2", -25, 13), ("s2", 35, -23)]
 
 
 def test_two_sales_of_one_transaction_continue_each_other(spark):
