@@ -18,6 +18,7 @@ _SPACE = r" \t\n\r\f\v"
 _LETTERS = "A-Za-zÀ-ÖØ-öø-įı-ɏ"
 #: ASCII marks but for the apostrophe of "don't" and those of special tokens like "<|endoftext|>".
 _MARKS = r"!-&(-/:;=?@\[-`{}~"
+_END_MARKS = {b".", b",", b":", b";", b"!", b"?"}
 #: Letters before a mark or space, marks before a letter or space, or else all up to the next space.
 _WORD = [rf"[{_LETTERS}]++(?=[{_SPACE}{_MARKS}]|\Z)", rf"[{_MARKS}]++(?=[{_SPACE}{_LETTERS}]|\Z)", rf"[^{_SPACE}]+"]
 _WITHOUT_SPACE = re.compile("|".join(_WORD))
@@ -30,7 +31,7 @@ _BYTES = {byte: 256 + i for i, byte in enumerate([*range(33), *range(127, 161),
 #: Other characters that count as white space; a text that has one is encoded in one piece.
 _OTHER_SPACE = re.compile(r"[\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
 #: Some 200 bytes each.
-CACHED_PIECES = 1_000_000
+CACHED_PIECES = 1_400_000
 
 
 class _Known(dict):
@@ -74,6 +75,8 @@ class Encoder:
         """The ids of a piece without white space; words and marks in it that stand alone are looked up in turn."""
         if self.lowers and piece.isalpha():  # ASCII letters only
             return b"".join([self.bytes_of[token.id] for token in self.merges(piece.lower().decode())])
+        if piece[-1:] in _END_MARKS and piece[:-1].isalpha():
+            return self.known[piece[:-1]] + self.known[piece[-1:]]
         parts = self.pieces(piece.decode())
         return self.ids_of(parts[0]) if len(parts) == 1 else b"".join([self.known[part.encode()] for part in parts])
 
