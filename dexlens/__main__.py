@@ -23,7 +23,7 @@ import inspect
 from pyspark.sql import SparkSession
 
 from dexlens.operators import mev, reports
-from dexlens.plans import batch, cycles, runs, tables
+from dexlens.plans import batch, cycles, maintenance, runs, tables
 from dexlens.sources import read_first_trades
 
 
@@ -43,7 +43,7 @@ def _jobs() -> dict:
 def main(argv: list[str] | None = None) -> None:
     p = argparse.ArgumentParser(prog="dexlens")
     sub = p.add_subparsers(dest="command", required=True)
-    for name in ("build", "cycle", "backfill", "rebuild"):
+    for name in ("build", "cycle", "backfill", "rebuild", "repair"):
         c = sub.add_parser(name)
         c.add_argument("--source", required=True)
         c.add_argument("--target", required=True)
@@ -57,6 +57,7 @@ def main(argv: list[str] | None = None) -> None:
             c.add_argument("--step-hours", type=float, default=24.0)
         if name == "rebuild":
             c.add_argument("--dates", required=True)
+    sub.add_parser("compact").add_argument("--target", required=True)
     st = sub.add_parser("stream")
     for opt in ("--source", "--target", "--state", "--checkpoint"):
         st.add_argument(opt, required=True)
@@ -86,6 +87,10 @@ def main(argv: list[str] | None = None) -> None:
                         step=dt.timedelta(hours=args.step_hours))
     elif args.command == "rebuild":
         cycles.rebuild_days(spark, args.source, args.target, args.dates.split(","))
+    elif args.command == "repair":
+        maintenance.repair_stored_windows(spark, args.source, args.target).orderBy("window_start").show(1000, truncate=False)
+    elif args.command == "compact":
+        maintenance.compact_stored_table(spark, args.target).orderBy("block_date_utc").show(1000, truncate=False)
     elif args.command == "stream":
         _stream(spark, args)
     elif args.command == "stored-report":

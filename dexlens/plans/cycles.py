@@ -23,6 +23,7 @@ from dexlens.plans.tables import (
     append_first_trades,
     append_new,
     clear_dates,
+    finish_replacement,
     read_state,
     replace_dates,
 )
@@ -138,6 +139,7 @@ def rebuild_days(spark: SparkSession, source: str, target: str, dates: list[str
     stored table replayed over all swaps. A listed date without trades ends up
     empty. Rerunning gives the same content, which is returned.
     """
+    finish_replacement(spark, target)
     days = sorted({dt.date.fromisoformat(str(d)) for d in dates})
     inputs = load_inputs(spark, source)
 

@@ -1,12 +1,12 @@
 """The command line runs jobs in the current session."""
 
 from dexlens.__main__ import main
-from dexlens.plans import batch
+from dexlens.plans import batch, tables
 from dexlens.session import scratch_path
 from tests.conftest import sf
 
 
-def test_report_cycle_and_rebuild(spark):
+def test_report_cycle_rebuild_repair_and_compact(spark):
     source = sf("sf0.001")
     out, target, state = scratch_path(spark, "cli_out"), scratch_path(spark, "cli_t"), scratch_path(spark, "cli_s")
     main(["report", "sandwiches", "--source", source, "--out", out])
@@ -19,3 +19,7 @@ def test_report_cycle_and_rebuild(spark):
     assert batch.read_enriched(spark, target).count() == first > 0
     main(["rebuild", "--source", source, "--target", target, "--dates", "2025-02-16"])
     assert batch.read_enriched(spark, target).count() == first
+    main(["repair", "--source", source, "--target", target])
+    assert batch.read_enriched(spark, target).count() > first
+    main(["compact", "--target", target])
+    assert all(r["count"] == 1 for r in tables.data_files(spark, target).groupBy("block_date_utc").count().collect())
