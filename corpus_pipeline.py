@@ -33,11 +33,16 @@ def line_dedup(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near copies; one without an id is named by its text."""
-    named = docs.withColumn("_id", F.coalesce("doc_id", F.xxhash64("text").bitwiseAND(2**62 - 1).bitwiseOR(2**62)))
-    groups = simhash.near_duplicates(named, SHINGLE_WORDS, MAX_BITS, doc_id="_id")
-    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("_id"))
-    return named.join(first, "_id", "left_semi").dropDuplicates(["_id"]).select(*docs.columns)
+    """Keeps the document with the smallest id of each group of near copies.
+
+    Documents without an id come last. Different texts under one id are separate
+    documents, named by id and text; rows equal in both count as one.
+    """
+    name = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.coalesce("doc_id", F.lit(0)).alias("id"), F.xxhash64("text").alias("text"))
+    rows = docs.select(name.alias("name"), "text", F.struct(*docs.columns).alias("row"))
+    groups = simhash.near_duplicates(rows, SHINGLE_WORDS, MAX_BITS, doc_id="name")
+    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("name"))
+    return rows.join(first, "name", "left_semi").dropDuplicates(["name"]).select("row.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
