@@ -1,3 +1,5 @@
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 
@@ -19,6 +21,15 @@ def test_stages_keep_one_of_each_group_and_all_clean_documents(spark):
     assert {r.doc_id for r in corpus_pipeline.pack(spark, single, "").collect()} == {r.doc_id for r in single.collect()}
 
 
+def test_near_copies_with_odd_ids_and_columns(spark):
+    # Invented documents for the test.
+    rows = [(5, prose(1), "a"), (5, prose(2), "b"), (5, prose(2), "b"), (6, prose(1), "c"), (None, prose(2), "d"), (None, prose(3), "e"), (7, None, "f"), (8, " ", "g")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, name string").withColumn("_id", F.lit(1))
+    kept = corpus_pipeline.near_dedup(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted(r.name for r in kept.collect()) == ["a", "b", "e", "f"]
+
+
 def test_run_on_an_empty_table(spark, tmp_path):
     spark.createDataFrame([], "doc_id long, text string, n_chars long").write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
