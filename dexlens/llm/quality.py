@@ -27,16 +27,18 @@ MAX_LOST_PERCENT = 30
 
 #: Sentence marks: Latin, Greek and Cyrillic; Chinese and Japanese; Hindi; Urdu and Arabic; Armenian; Ethiopic; Burmese; Khmer; Tibetan.
 MARKS = ".!?:;…" "。！？" "।॥" "۔؟؛" "։" "።፧" "။" "។" "།"
+#: Any of them. Most characters are ASCII and are settled by the first two, quick tests.
+MARK = rf"(?:[.!?:;]|(?=[^\x00-\x7F])[{MARKS}])"
 #: Thai and Lao end sentences without a mark.
 UNMARKED = r"[\u0E00-\u0EFF]"
 #: A sentence mark, perhaps followed by closing quotes or brackets, at the end of a word.
-SENTENCE_END = rf"""[{MARKS}]["'”’»)\]]*(\s|$)"""
+SENTENCE_END = rf"""{MARK}["'”’»)\]]*(\s|$)"""
 #: In wrapped text a line, with the next line's first word, fills at least this share of the next line's length.
 MIN_FILL_PERCENT = 50
 #: What separates the items of menus and breadcrumbs; a line with three is navigation.
 SEPARATORS = "|»›•·"
 #: No sentence runs on from a line that ends like this: with a sentence mark or a separator.
-LINE_ENDS = rf"""([{MARKS}]["'”’»)\]]*|\s[{SEPARATORS}])\s*$"""
+LINE_ENDS = rf"""({MARK}["'”’»)\]]*|\s[{SEPARATORS}])\s*$"""
 #: Phrases of cookie banners, script warnings and page furniture.
 BOILERPLATE = (
     r"(?i)\b(enable javascript|javascript is disabled|we use cookies|accept (all )?cookies|cookie policy"
