@@ -59,17 +59,24 @@ def day_bounds(day: str | dt.date) -> tuple[str, str]:
     return f"{d} 00:00:00", f"{d + dt.timedelta(days=1)} 00:00:00"
 
 
+def first_trades_on(swaps: DataFrame, day: str | dt.date, last_day: str | dt.date | None = None,
+                    native_mint: str = SOL_MINT) -> DataFrame:
+    """The earliest swap of each coin swapped on ``day`` (through ``last_day``).
+
+    Swaps are cut to the UTC days first, so only those days' row groups are read.
+    """
+    start, _ = day_bounds(day)
+    _, end = day_bounds(last_day or day)
+    return _earliest(swap_coins(time_window(swaps, start, end), native_mint))
+
+
 def new_tokens(swaps: DataFrame, known: DataFrame, day: str | dt.date,
                last_day: str | dt.date | None = None, native_mint: str = SOL_MINT) -> DataFrame:
     """Coins swapped on ``day`` (through ``last_day``) that ``known`` lacks, with their earliest swap.
 
-    Swaps are cut to the UTC days first, so only those days' row groups are read.
     Listed coins are never revised, even when the day holds an earlier swap.
     """
-    start, _ = day_bounds(day)
-    _, end = day_bounds(last_day or day)
-    today = time_window(swaps, start, end)
-    return _earliest(swap_coins(today, native_mint)).join(known.select("coin"), "coin", "left_anti")
+    return first_trades_on(swaps, day, last_day, native_mint).join(known.select("coin"), "coin", "left_anti")
 
 
 def replay_first_trade_dict(swaps: DataFrame, known: DataFrame, native_mint: str = SOL_MINT) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from dexlens.operators.enrich import enrich
 from dexlens.operators.normalize import time_window
-from dexlens.operators.tokens import listed_first_trades, new_tokens, replay_first_trade_dict
+from dexlens.operators.tokens import first_trades_on, listed_first_trades, replay_first_trade_dict
 from dexlens.plans.batch import Settings, first_trade_table, load_inputs, price_table
 from dexlens.plans.tables import (
     DATE,
@@ -24,6 +24,7 @@ from dexlens.plans.tables import (
     append_new,
     clear_dates,
     finish_replacement,
+    materialize,
     read_state,
     replace_dates,
 )
@@ -58,8 +59,8 @@ def add_new_tokens(spark: SparkSession, source: str, state: str, days: list[dt.d
     first day it appears.
     """
     inputs = load_inputs(spark, source)
-    fresh = new_tokens(inputs.swaps, read_state(spark, state), days[0], days[-1], settings.native_mint)
-    return append_first_trades(fresh, state)
+    traded = materialize(first_trades_on(inputs.swaps, days[0], days[-1], settings.native_mint))
+    return append_first_trades(traded.join(read_state(spark, state, traded).select("coin"), "coin", "left_anti"), state)
 
 
 def enrich_window(spark: SparkSession, source: str, target: str, state: str, start, end,
@@ -81,7 +82,7 @@ def enrich_window(spark: SparkSession, source: str, target: str, state: str, sta
     inputs = load_inputs(spark, source)
     trades = time_window(inputs.trades, s, e, include_end)
     swaps = time_window(inputs.swaps, s, e, include_end)
-    stored = read_state(spark, state)
+    stored = read_state(spark, state, trades)
     dictionary = first_trade_table(listed_first_trades(stored), settings, stored=stored)
     if prices is None:
         prices = price_table(inputs.pages, settings)
@@ -107,7 +108,6 @@ def backfill(spark: SparkSession, source: str, target: str, state: str, start, e
 
     The minute prices are decoded once, checkpointed, and shared by all cycles.
     """
-    from dexlens.plans.tables import materialize
     from dexlens.sources.candles import minute_prices
 
     pages = load_inputs(spark, source).pages

@@ -10,11 +10,12 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DateType, StructType
 
 from dexlens.constants import TIME_LABEL_FORMAT
+from dexlens.operators.tokens import listed_first_trades
 from dexlens.schemas import ENRICHED, ENRICHED_COLUMNS, FIRST_TRADES
 from dexlens.session import checkpoint_root, scratch_path
 
@@ -177,18 +178,51 @@ def clear_dates(spark: SparkSession, target: str, dates: list[dt.date]) -> None:
         empty.write.mode("overwrite").parquet(f"{target}/{DATE}={date.isoformat()}")
 
 
+# The first-trade state table grows for ever, and a cycle needs few of its coins. It is therefore
+# partitioned by the first digits of each coin's hash. Coins added since the table was made have no
+# digit yet; their partition is always read.
+
+PREFIX = "hash_prefix"
+#: Before the digits; without any, a coin is not sorted in yet.
+NO_DIGITS = "h"
+MAX_DIGITS = 2
+COINS_PER_PREFIX = 100_000
+
+
+def _hash_prefix(digits: int) -> Column:
+    return F.concat(F.lit(NO_DIGITS), F.substring(F.md5("coin"), 1, digits))
+
+
 def append_first_trades(rows: DataFrame, state: str) -> DataFrame:
     """Appends new coins to the first-trade state table; returns the rows written."""
-    done = materialize(rows.select("coin", "token_first_trade_time_utc", "token_first_trade_dt"))
+    done = materialize(rows.select(*FIRST_TRADES.names))
     if not done.isEmpty():
-        done.write.mode("append").parquet(state)
+        done.withColumn(PREFIX, F.lit(NO_DIGITS)).write.mode("append").partitionBy(PREFIX).parquet(state)
     return done
 
 
-def read_state(spark: SparkSession, state: str) -> DataFrame:
-    return read_or_empty(spark, state, FIRST_TRADES)
+def read_state(spark: SparkSession, state: str, coins: DataFrame | None = None) -> DataFrame:
+    """The first-trade state table; given ``coins``, only the partitions that can hold one of them.
+
+    ``coins`` has a column ``coin``. It is read once more for this, but not while no coin is sorted in.
+    """
+    table = read_or_empty(spark, state, StructType(list(FIRST_TRADES.fields)).add(PREFIX, "string"))
+    if coins is not None and any(f"/{PREFIX}={NO_DIGITS}/" not in path for path in table.inputFiles()):
+        found = [row[0] for row in coins.where("coin IS NOT NULL").select(_hash_prefix(MAX_DIGITS)).distinct().collect()]
+        needed = {prefix[:len(NO_DIGITS) + n] for prefix in found for n in range(MAX_DIGITS + 1)} | {NO_DIGITS}
+        table = table.where(F.col(PREFIX).isin(sorted(needed)) | F.col(PREFIX).isNull())
+    return table.select(*FIRST_TRADES.names)
 
 
-def init_state(known: DataFrame, state: str) -> None:
-    """Seeds a first-trade state table with the rows of ``known``."""
-    known.select("coin", "token_first_trade_time_utc", "token_first_trade_dt").write.mode("overwrite").parquet(state)
+def init_state(known: DataFrame, state: str, coins_per_prefix: int = COINS_PER_PREFIX) -> None:
+    """Makes a first-trade state table of ``known``, one row per coin, sorted by hash once it is large.
+
+    To sort in the coins added since, make a new table from ``read_state`` of the old one.
+    """
+    rows, digits = known.count(), 0
+    while digits < MAX_DIGITS and rows > coins_per_prefix * 16 ** digits:
+        digits += 1
+    sorted_in = listed_first_trades(known).withColumn(PREFIX, _hash_prefix(digits))
+    if digits:
+        sorted_in = sorted_in.repartition(PREFIX)
+    sorted_in.write.mode("overwrite").partitionBy(PREFIX).parquet(state)

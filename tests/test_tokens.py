@@ -45,3 +45,30 @@ def test_listed_coins_are_never_revised(spark):
     assert replay == {"KNOWN": "2025-02-16 10:00:00", "NEW": "2025-02-16 07:00:00"}
     stale = tokens.stale_first_trades(swaps, known).collect()
     assert [(r.coin, r.lag_seconds) for r in stale] == [("KNOWN", 7200)]
+
+
+def test_a_cycle_reads_only_the_partitions_of_its_coins(spark):
+    state = scratch_path(spark, "state")
+    known = spark.createDataFrame([(f"coin{i}", "2025-02-01 00:00:00", dt.date(2025, 2, 1)) for i in range(400)], FIRST_TRADES)
+    tables.init_state(known, state, coins_per_prefix=10)
+    late = spark.createDataFrame([("late", "2025-02-02 00:00:00", dt.date(2025, 2, 2))], FIRST_TRADES)
+    tables.append_first_trades(late, state)
+    assert sorted(tables.read_state(spark, state).collect()) == sorted(known.union(late).collect())
+
+    few = spark.createDataFrame([("coin7",), ("coin7",), ("coin8",), ("unknown",), (None,)], "coin string")
+    read = tables.read_state(spark, state, few)
+    scan = read._jdf.queryExecution().executedPlan().toString()
+    assert "hash_prefix" in scan.split("PartitionFilters: [")[1].split("PushedFilters")[0]
+    coins = {r.coin for r in read.collect()}
+    assert {"coin7", "coin8", "late"} <= coins and len(coins) < 40
+
+
+def test_cycles_give_the_same_rows_from_a_sorted_state(spark):
+    source = sf("sf0.001")
+    rows = []
+    for coins_per_prefix in (1, 10**6):
+        target, state = scratch_path(spark, "target"), scratch_path(spark, "state")
+        tables.init_state(batch.load_inputs(spark, source).known, state, coins_per_prefix)
+        done = cycles.enrich_window(spark, source, target, state, "2025-02-15 00:00:00", "2025-02-16 00:00:00")
+        rows.append((sorted(done.collect(), key=str), sorted(tables.read_state(spark, state).collect(), key=str)))
+    assert rows[0] == rows[1] and rows[0][0]
