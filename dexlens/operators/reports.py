@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from dexlens.constants import NATIVE_DECIMALS, TOKEN_DECIMALS
 from dexlens.functions.columns import scale
 from dexlens.operators.normalize import distinct_trades
+from dexlens.session import checkpoint_root
 
 MARKET = "raydium_market_id"
 
@@ -130,21 +131,24 @@ def _first_time(dictionary: DataFrame) -> DataFrame:
 
 
 def token_launch_cohort(enriched: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """Coins grouped by first-trade date (dates of the input only), with their first 24 hours of trading."""
-    dates = enriched.select("block_date_utc").distinct()
-    launches = _first_time(dictionary).join(
-        F.broadcast(dates.withColumnRenamed("block_date_utc", "token_first_trade_dt")), "token_first_trade_dt", "left_semi"
-    )
-    ts = F.to_timestamp("block_time_utc")
-    rows = enriched.select("coin", ts.alias("ts"), "usdt_amount", "mev_victim_flg")
-    early = (
-        rows.join(launches.select("coin", "first_ts"), "coin")
-        .where((F.col("ts") >= F.col("first_ts")) & (F.col("ts") < F.col("first_ts") + F.expr("INTERVAL 24 HOURS")))
-        .groupBy("coin")
-        .agg(_count().alias("rows_24h"), F.sum("usdt_amount").alias("usdt_24h"), F.sum("mev_victim_flg").alias("victims"))
+    """Coins grouped by first-trade date (dates of the input only), with their first 24 hours of trading.
+
+    The enriched rows are read once, into one stored row per coin and date.
+    """
+    checkpoint_root(enriched.sparkSession)
+    ts, first = F.to_timestamp("block_time_utc"), F.to_timestamp("token_first_trade_time_utc")
+    early = (ts >= first) & (ts < first + F.expr("INTERVAL 24 HOURS"))
+    daily = (
+        enriched.groupBy("coin", "block_date_utc")
+        .agg(F.count_if(early).alias("rows_24h"), F.sum(F.when(early, F.col("usdt_amount"))).alias("usdt_24h"),
+             F.sum(F.when(early, F.col("mev_victim_flg"))).alias("victims"))
+        .checkpoint()
     )
+    dates = daily.select(F.col("block_date_utc").alias("token_first_trade_dt")).distinct()
+    launches = _first_time(dictionary).join(F.broadcast(dates), "token_first_trade_dt", "left_semi")
+    traded = daily.where("rows_24h > 0").groupBy("coin").agg(*[F.sum(c).alias(c) for c in ("rows_24h", "usdt_24h", "victims")])
     return (
-        launches.join(early, "coin", "left")
+        launches.join(traded, "coin", "left")
         .groupBy("token_first_trade_dt")
         .agg(
             _count().alias("launches"),

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dexlens.constants import NATIVE_DECIMALS, TIME_LABEL_FORMAT, TOKEN_DECIMALS
 from dexlens.functions.columns import scale, scale_factor
+from dexlens.functions.ranking import running_balance
 from dexlens.operators.normalize import distinct_trades
 
 LAUNCH_SECONDS = 60
@@ -53,7 +54,8 @@ def realized_gains(trades: DataFrame, token_decimals: int = TOKEN_DECIMALS, nati
     highest such excess up to a row is what was sold unmatched until then, and the
     rest of the sales is matched. First in, first out, the matched tokens are the
     first ones bought, so costs and holding times follow from running sums and no
-    sale is paired with its purchases.
+    sale is paired with its purchases. The sums pass from task to task, so a wallet
+    that makes a large share of all trades is spread over many.
     """
     tokens = F.abs("coin_amount").cast("decimal(20,0)")
     buy = F.col("direction") == "B"
@@ -62,21 +64,18 @@ def realized_gains(trades: DataFrame, token_decimals: int = TOKEN_DECIMALS, nati
         "signing_wallet", "coin", "slot", "tx_idx", "direction", "block_time", F.abs("lamports").alias("sol"), tokens.alias("tokens"),
         F.when(buy, tokens).otherwise(0).alias("bought"), F.when(buy, 0).otherwise(tokens).alias("sold"),
     )
-    wallet = Window.partitionBy("signing_wallet", "coin")
-    until = wallet.orderBy("slot", "tx_idx", "direction", "block_time", "tokens", "sol").rowsBetween(Window.unboundedPreceding, 0)
-    sums = rows.withColumns({"all_bought": F.sum("bought").over(until), "all_sold": F.sum("sold").over(until)})
-    sums = sums.withColumn("unmatched", F.greatest(zero, F.max(F.col("all_sold") - F.col("all_bought")).over(until)))
+    order = ["slot", "tx_idx", "direction", "block_time", "tokens", "sol"]
+    sums = running_balance(rows, ["signing_wallet", "coin"], order, "bought", "sold")
     # The excess rises only on sales, so what a sale adds to it is that sale's unmatched part.
-    before = F.coalesce(F.lag("unmatched").over(wallet.orderBy("slot", "tx_idx", "direction", "block_time", "tokens", "sol")), zero)
-    sums = sums.withColumns({"matched_sale": F.col("sold") - F.when(buy, zero).otherwise(F.col("unmatched") - before),
-                             "matched_total": F.sum("sold").over(wallet) - F.max("unmatched").over(wallet)})
-    used = F.greatest(zero, F.least(F.col("bought"), F.col("matched_total") - F.col("all_bought") + F.col("bought")))
-    part = F.when(buy, used).otherwise(F.col("matched_sale")).cast("decimal(20,0)")
+    matched_sale = F.col("sold") - (F.col("shortfall") - F.col("prev_shortfall"))
+    matched_total = F.col("key_removed") - F.col("key_shortfall")
+    used = F.greatest(zero, F.least(F.col("bought"), matched_total - F.col("sum_added") + F.col("bought")))
+    part = F.when(buy, used).otherwise(matched_sale).cast("decimal(20,0)")
     value = F.coalesce(F.try_divide(F.col("sol").cast("double") * part.cast("double"), F.col("tokens").cast("double")), F.lit(0.0))
     seconds = part * F.unix_seconds("block_time").cast("decimal(12,0)")
     token, sol = F.lit(scale_factor(token_decimals)), F.lit(scale_factor(native_decimals))
     done = sums.groupBy("signing_wallet", "coin").agg(
-        F.max("matched_total").alias("matched"), F.max("unmatched").alias("unmatched"), F.sum("bought").alias("bought"),
+        F.max(matched_total).alias("matched"), F.max("key_shortfall").alias("unmatched"), F.sum("bought").alias("bought"),
         F.sum(F.when(buy, value).otherwise(0.0)).alias("cost"), F.sum(F.when(buy, 0.0).otherwise(value)).alias("proceeds"),
         F.sum(F.when(buy, -seconds).otherwise(seconds)).alias("held"), F.max(~buy).alias("sells"),
     )

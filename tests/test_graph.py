@@ -41,6 +41,12 @@ def test_components_match_union_find(spark):
     assert got == union_find(links)
 
 
+def test_long_chain_is_one_component(spark):
+    links = [(f"w{i + end:03d}", i) for i in range(300) for end in (0, 1)] + [("x", 999)]
+    got = {r.member: r.component for r in connected_components(spark.createDataFrame(links, "member string, group long")).collect()}
+    assert len(got) == 302 and got.pop("x") == "x" and set(got.values()) == {"w000"}
+
+
 def test_handoff_links_two_attackers(spark):
     # Wallets a, b and c sandwich v, u and x back to back in one pool and block;
     # d sandwiches y after a gap, so it stays on its own.
