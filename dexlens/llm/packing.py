@@ -2,13 +2,14 @@
 
 The time a sequence takes grows with its tokens and, in attention, with the square
 of each document's length. Documents are packed by descending cost, each into the
-sequence with the lowest cost so far that still has room for it. What fits nowhere
-whole is cut to fill sequences up.
+sequence with the lowest cost so far that still has room for it; sequences that the
+document almost fills up come first, since gaps of medium size would fit nothing later.
+Only documents longer than a sequence, and what fits nowhere whole, are cut.
 
 Each task packs its own documents in windows of a bounded number of tokens, so
-memory is bounded and nothing is shuffled. A window's sequences hold exactly its
-tokens: all have the full length but for a last few whose lengths are powers of two,
-which need no padding.
+memory is bounded and nothing is shuffled. A little spare room lets documents stay
+whole; the rest of a sequence is padding. A window too small for that has none: its
+sequences hold exactly its tokens, the last few with powers of two as their lengths.
 
 Defined cases: every document ends with ``end_id``, so a null or empty text is one
 token. Repeated rows are packed each on its own. An empty table gives no pieces.
@@ -16,6 +17,7 @@ token. Repeated rows are packed each on its own. An empty table gives no pieces.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,31 +32,45 @@ SEQUENCE_TOKENS = 2048
 WINDOW_TOKENS = 1 << 22
 #: Cost of a piece of n tokens: n + QUADRATIC * n * n.
 QUADRATIC = 1 / 4096
+#: Room beyond the tokens at first, and the most padding once documents fit nowhere whole, as shares of the tokens.
+SPARE_ROOM = 0.005
+MOST_PADDING = 0.01
+#: Free tokens with which a sequence counts as filled up.
+CLOSED_TOKENS = 64
 
 
-def room_for(tokens: int, size: int) -> np.ndarray:
+def exact_room(tokens: int, size: int) -> np.ndarray:
     """Capacities that add up to ``tokens``: ``size`` as often as it fits, then powers of two."""
     rest = tokens % size
     return np.array([size] * (tokens // size) + [1 << b for b in range(rest.bit_length() - 1, -1, -1) if rest >> b & 1], np.int64)
 
 
 def pack(lengths: list[int], size: int, quadratic: float = QUADRATIC) -> list[tuple[int, int, int, int, int]]:
-    """``(document, start, length, sequence, offset)`` of each piece; every sequence is filled exactly."""
-    room, pieces, full = room_for(sum(lengths), size), [], 0
-    rests = []
+    """``(document, start, length, sequence, offset)`` of each piece."""
+    pieces, rests, full = [], [], 0
     for document, n in enumerate(lengths):  # the costliest pieces fill a sequence each
         for start in range(0, n - n % size, size):
             pieces.append((document, start, size, full, 0))
             full += 1
         if n % size:
             rests.append((n % size, document, n - n % size))
-    free, cost = room[full:].copy(), np.zeros(len(room) - full)
+    tokens = sum(r[0] for r in rests)
+    used, most = math.ceil(tokens * (1 + SPARE_ROOM) / size), int((tokens + MOST_PADDING * sum(lengths)) / size)
+    room = np.full(most, size, np.int64) if used <= most else exact_room(tokens, size)
+    free, cost = room.copy(), np.zeros(len(room))
+    if used <= most:
+        free[used:] = 0  # sequences in reserve
     for left, document, start in sorted(rests, key=lambda r: (-r[0], r[1])):
         while left:
             fits = free >= left
-            at = int(np.argmin(np.where(fits, cost, np.inf))) if fits.any() else int(np.argmax(free))
+            if used < most and not fits.any():
+                free[used] = size
+                fits[used] = True
+                used += 1
+            closed = fits & (free <= left + CLOSED_TOKENS)
+            at = int(np.argmin(np.where(closed if closed.any() else fits, cost, np.inf))) if fits.any() else int(np.argmax(free))
             n = min(left, int(free[at]))
-            pieces.append((document, start, n, full + at, int(room[full + at] - free[at])))
+            pieces.append((document, start, n, full + at, int(room[at] - free[at])))
             free[at] -= n
             cost[at] += n + quadratic * n * n
             start, left = start + n, left - n

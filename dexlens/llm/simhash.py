@@ -2,10 +2,11 @@
 
 A fingerprint is cut into 32 segments of two bits, and each segment is mapped to the
 number of its set bits. The Manhattan distance of two such vectors is never larger
-than the number of differing bits. The segments form groups, more than the allowed
-distance by ``AGREE``, so vectors within it must agree wholly in ``AGREE`` groups: each choice of
+than the number of differing bits. The segments form groups, some more than the allowed
+distance, so vectors within it must agree wholly in that many groups: each choice of
 groups is a grid whose cells are joined, and the fingerprints in a cell are compared
-bit by bit.
+bit by bit. More fingerprints get more groups, hence more grids of finer cells, so the
+comparisons of one fingerprint hardly grow with their number.
 
 Copies share one fingerprint and are one node. In a cell, a link is written only when
 it joins parts not yet linked there, so a large group of near copies costs a few rows
@@ -20,6 +21,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from itertools import combinations
+from math import comb
 
 import numpy as np
 import pandas as pd
@@ -28,11 +30,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from dexlens.llm.components import components
+from dexlens.functions.graph import components
 from dexlens.session import checkpoint_root
 
 SEGMENTS = 32
-AGREE = 2
+#: Time to write and sort a fingerprint in one more cell, in comparisons.
+CELL_COST = 50
 #: Most fingerprints of one cell that one block holds.
 BLOCK_ROWS = 4096
 #: Shingles whose bits are counted at a time.
@@ -60,10 +63,22 @@ def fingerprint_column(text: Column, width: int) -> Column:
     return of(text)
 
 
-def _cells(prints: DataFrame, max_bits: int) -> DataFrame:
-    """``cell, print`` for each fingerprint and each choice of groups."""
-    groups = np.array_split(np.arange(SEGMENTS), max_bits + AGREE)
-    masks = [sum(3 << int(2 * s) for g in pair for s in g) for pair in combinations(groups, AGREE)]
+def agreeing_groups(prints: int, max_bits: int) -> int:
+    """In how many groups two fingerprints must agree, so that ``prints`` of them take the least work.
+
+    The bit counts of a segment of two random fingerprints agree with a chance of 3/8.
+    """
+    def work(agree: int) -> float:
+        met = prints * (3 / 8) ** (SEGMENTS * agree / (max_bits + agree))
+        return comb(max_bits + agree, agree) * (CELL_COST + met)
+
+    return min(range(2, max(3, min(9, SEGMENTS - max_bits + 1))), key=work)
+
+
+def _cells(prints: DataFrame, max_bits: int, agree: int) -> DataFrame:
+    """``cell, print`` for each fingerprint and each choice of ``agree`` groups."""
+    groups = np.array_split(np.arange(SEGMENTS), max_bits + agree)
+    masks = [sum(3 << int(2 * s) for g in chosen for s in g) for chosen in combinations(groups, agree)]
     signed = [m - (1 << 64) if m >> 63 else m for m in masks]
     # Two bits hold the count of a two-bit segment: 00, 01, 01, 10.
     upper = F.call_function("shiftrightunsigned", F.col("print"), F.lit(1)).bitwiseAND(0x5555555555555555)
@@ -134,7 +149,8 @@ def near_duplicates(docs: DataFrame, width: int, max_bits: int, doc_id: str = "d
     checkpoint_root(docs.sparkSession)
     rows = docs.select(F.col(doc_id).alias("doc_id"), fingerprint_column(F.col(text), width).alias("print")).checkpoint()
     prints = rows.groupBy("print").agg(F.min("doc_id").alias("least_id"))
-    roots = components(_links(_blocks(_cells(prints, max_bits), block_rows), max_bits))
+    cells = _cells(prints, max_bits, agreeing_groups(prints.count(), max_bits))
+    roots = components(_links(_blocks(cells, block_rows), max_bits))
     named = prints.join(roots.withColumnRenamed("node", "print"), "print", "left").withColumn("root", F.coalesce("root", "print")).checkpoint()
     names = named.groupBy("root").agg(F.min("least_id").alias("component_id"))
     named = named.join(names, "root").select("print", "component_id")

@@ -25,19 +25,33 @@ def test_encoder_equals_the_library():
             assert np.frombuffer(mine.encode(text), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids, repr(text)
 
 
-def test_pack_fills_sequences_exactly():
+def packed(lengths):
+    """Tokens in each sequence and the number of pieces of each document, after checking that nothing overlaps or is missing."""
+    filled, seen = {}, {}
+    for document, start, n, sequence, offset in pack(lengths, 2048):
+        filled.setdefault(sequence, []).append((offset, n))
+        seen.setdefault(document, []).append((start, n))
+    for parts in (*filled.values(), *seen.values()):
+        parts.sort()
+        assert all(a + n == b for (a, n), (b, _) in zip([(0, 0), *parts], parts))
+    assert [sum(n for _, n in seen[d]) for d in range(len(lengths))] == lengths
+    return [sum(n for _, n in parts) for parts in filled.values()], [len(seen[d]) for d in range(len(lengths))]
+
+
+def test_small_windows_fill_sequences_exactly():
     rng = random.Random(1)
-    for lengths in ([1], [5], [2048], [5000, 1], [rng.randint(1, 6000) for _ in range(400)]):
-        filled, seen = {}, {}
-        for document, start, n, sequence, offset in pack(lengths, 2048):
-            filled.setdefault(sequence, []).append((offset, n))
-            seen.setdefault(document, []).append((start, n))
-        for parts in (*filled.values(), *seen.values()):
-            parts.sort()
-            assert all(a + n == b for (a, n), (b, _) in zip([(0, 0), *parts], parts))
-        totals = [sum(n for _, n in parts) for parts in filled.values()]
+    for lengths in ([1], [5], [2048], [5000, 1], [rng.randint(1, 700) for _ in range(80)]):
+        totals, _ = packed(lengths)
         assert all(t == 2048 or (t < 2048 and t & (t - 1) == 0) for t in totals)
-        assert [sum(n for _, n in seen[d]) for d in range(len(lengths))] == lengths
+
+
+def test_documents_that_fit_stay_whole():
+    rng = random.Random(2)
+    for lengths in ([min(30000, int(rng.lognormvariate(6.6, 1))) + 1 for _ in range(3000)], [rng.randint(1, 6000) for _ in range(1000)]):
+        totals, pieces = packed(lengths)
+        assert max(totals) <= 2048 and 2048 * len(totals) - sum(lengths) <= 0.01 * sum(lengths)
+        fitting = [p for n, p in zip(lengths, pieces) if n <= 2048]
+        assert sum(p > 1 for p in fitting) < 0.01 * len(fitting)
 
 
 def test_documents_come_back_from_their_pieces(spark):

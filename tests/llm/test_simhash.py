@@ -1,11 +1,12 @@
 import random
+from math import comb
 
 import numpy as np
 import pytest
 import xxhash
 
-from dexlens.llm.components import components
-from dexlens.llm.simhash import _blocks, _cells, _links, fingerprint, near_duplicates
+from dexlens.functions.graph import components
+from dexlens.llm.simhash import SEGMENTS, _blocks, _cells, _links, agreeing_groups, fingerprint, near_duplicates
 
 
 def brute_print(text, width=4):
@@ -30,8 +31,8 @@ def test_fingerprint():
         assert fingerprint(text, 4) == brute_print((text or "").strip())
 
 
-@pytest.mark.parametrize("block_rows", [7, 4096])
-def test_links_join_what_brute_force_joins(spark, block_rows):
+@pytest.mark.parametrize("block_rows,agree", [(7, 2), (4096, 2), (4096, 4)])
+def test_links_join_what_brute_force_joins(spark, block_rows, agree):
     rng = random.Random(5)
     prints = [rng.getrandbits(64) for _ in range(60)] + [0, 2**64 - 1]
     for _ in range(240):  # chains and clusters around them
@@ -42,12 +43,21 @@ def test_links_join_what_brute_force_joins(spark, block_rows):
     prints = list(dict.fromkeys(prints))
     signed = np.array(prints, np.uint64).view(np.int64).tolist()
     table = spark.createDataFrame([(p,) for p in signed], "print long")
-    roots = {r.node: r.root for r in components(_links(_blocks(_cells(table, 4), block_rows), 4)).collect()}
+    roots = {r.node: r.root for r in components(_links(_blocks(_cells(table, 4, agree), block_rows), 4)).collect()}
     mine = [roots.get(p, p) for p in signed]
     want = brute_components(prints, 4)
     assert len(set(zip(mine, want))) == len(set(mine)) == len(set(want))
 
 
+def test_comparisons_of_a_fingerprint_hardly_grow():
+    def met(n):
+        agree = agreeing_groups(n, 4)
+        return comb(4 + agree, agree) * n * (3 / 8) ** (SEGMENTS * agree / (4 + agree))
+
+    assert agreeing_groups(1000, 4) == 2
+    assert met(10**10) < 100 * met(10**6)
+
+
 def test_long_chain(spark):
     chain = spark.createDataFrame([(i, i + 1) for i in range(300)], "a long, b long")
     assert {r.root for r in components(chain).collect()} == {0}
