@@ -3,8 +3,13 @@
 How rare a license word is, is counted over all documents. Each notice below is
 indexed by its rarest words and their places in it. In a document, every such word
 points to where the notice would begin; where enough of a notice's rare words point
-to one place, its words are compared there and its key phrase must stand at its
-place. Beside that, a few short phrases are looked up exactly, wherever they stand.
+to neighbouring places, its words are compared there and its key phrase must stand
+whole at its place. Up to ``SHIFT`` words may be inserted or missing. Beside that, a few
+short phrases are looked up exactly, wherever they stand.
+
+Notices are opening words of licences, licence names and SPDX lines. A name without a
+version gives the label of the current one. A longer name also gives the labels of the
+shorter names in it: Attribution-ShareAlike can give cc-by beside cc-by-sa.
 
 Texts are read whole. Only the word counts, one row for each word of the notices,
 reach the driver.
@@ -27,7 +32,7 @@ from pyspark.sql import functions as F
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
 #: (label, notice, key phrase): opening words of widely used notices.
-NOTICES = [
+OPENINGS = [
     ("apache-2.0", "licensed under the apache license version 2 0", "apache license"),
     ("mit", "released under the mit license", "mit license"),
     ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files", "free of charge"),
@@ -41,7 +46,37 @@ NOTICES = [
     ("cc-by-nc", "licensed under cc by nc", "cc by nc"),
     ("cc-by-sa", "licensed under cc by sa", "cc by sa"),
     ("unlicense", "this is free and unencumbered software released into the public domain", "unencumbered software"),
+    ("agpl", "under the terms of the gnu affero general public license as published by the free software foundation", "affero general public license"),
+    ("cc0", "to the extent possible under law the author has waived all copyright and related or neighboring rights to this work", "waived all copyright"),
+    ("epl", "this program and the accompanying materials are made available under the terms of the eclipse public license", "eclipse public license"),
+    ("bsl-1.0", "distributed under the boost software license version 1 0", "boost software license"),
+    ("zlib", "this software is provided as is without any express or implied warranty in no event will the authors be held liable for any damages arising from the use of this software",
+     "in no event will the authors be held liable"),
 ]
+#: Licence names and their labels.
+NAMES = {
+    "apache license": "apache-2.0", "mit license": "mit", "bsd license": "bsd", "isc license": "isc", "zlib license": "zlib",
+    "gnu affero general public license": "agpl", "gnu lesser general public license": "lgpl", "mozilla public license": "mpl-2.0",
+    "eclipse public license": "epl", "boost software license": "bsl-1.0", "cc0 1 0 universal": "cc0",
+    "creative commons attribution": "cc-by",
+    "creative commons attribution sharealike": "cc-by-sa", "creative commons attribution share alike": "cc-by-sa",
+    "creative commons attribution noncommercial": "cc-by-nc", "creative commons attribution non commercial": "cc-by-nc",
+    "creative commons attribution noderivatives": "cc-by-nd", "creative commons attribution noderivs": "cc-by-nd",
+    "creative commons attribution noncommercial sharealike": "cc-by-nc-sa", "creative commons attribution noncommercial noderivatives": "cc-by-nc-nd",
+}
+#: Identifiers in SPDX lines, as words, and their labels.
+SPDX = {
+    "apache 2 0": "apache-2.0", "mit": "mit", "bsd": "bsd", "isc": "isc", "zlib": "zlib", "gpl": "gpl", "agpl": "agpl", "lgpl": "lgpl",
+    "mpl 2 0": "mpl-2.0", "epl": "epl", "bsl 1 0": "bsl-1.0", "cc0": "cc0", "unlicense": "unlicense",
+    "cc by sa": "cc-by-sa", "cc by nc": "cc-by-nc", "cc by nd": "cc-by-nd", "cc by nc sa": "cc-by-nc-sa", "cc by nc nd": "cc-by-nc-nd",
+}
+NOTICES = [
+    *OPENINGS,
+    *((label, name, name) for name, label in NAMES.items()),
+    *((label, line, line) for line, label in ((f"spdx license identifier {words}", label) for words, label in SPDX.items())),
+]
+#: Words that may be inserted into a notice or be missing from it.
+SHIFT = 2
 RARE_WORDS = 4
 #: Share of a notice's words, weighed by rarity, that must agree at their places.
 LEAST_AGREEMENT = 0.75
@@ -87,6 +122,13 @@ class Index:
         self.phrases = [(words_of(p), label) for p, label in PHRASES.items()]
         self.starts = frozenset(p[0] for p, _ in self.phrases)
 
+    def agreement(self, words: list[bytes], k: int, start: int) -> float:
+        """Share of notice ``k`` that ``words`` hold from ``start`` on, each up to ``SHIFT`` words late; 0 without its key phrase."""
+        _, notice, weights, key, key_at = self.notices[k]
+        if not any(at >= 0 and words[at:at + len(key)] == key for at in range(start + key_at, start + key_at + SHIFT + 1)):
+            return 0.0
+        return sum(x for i, x in enumerate(weights) if notice[i] in words[max(0, start + i):max(0, start + i + SHIFT + 1)]) / sum(weights)
+
     def scan(self, text: str | None) -> dict:
         words = words_of(text)
         places, base, labels, score = [], set(), set(), 0.0
@@ -97,19 +139,17 @@ class Index:
                 places += at
                 base |= {label} if at else set()
         if len(self.anchors.intersection(words)) > 1:
-            votes = defaultdict(int)
+            votes = defaultdict(set)
             for i, word in enumerate(words):
                 for k, at in self.postings.get(word, ()):
-                    votes[k, i - at] += 1
-            for (k, start), n in votes.items():
-                label, notice, weights, key, key_at = self.notices[k]
-                if n < 2 or start + key_at < 0 or words[start + key_at:start + key_at + len(key)] != key:
-                    continue
-                agreeing = sum(x for i, x in enumerate(weights) if 0 <= start + i < len(words) and words[start + i] == notice[i])
-                share = agreeing / sum(weights)
-                if share >= LEAST_AGREEMENT:
-                    labels.add(label)
-                    score = max(score, min(1.0, share))
+                    votes[k, i - at].add(at)
+            for k, start in list(votes):
+                label = self.notices[k][0]
+                if len(set().union(*(votes.get((k, start + d), ()) for d in range(SHIFT + 1)))) > 1:
+                    share = self.agreement(words, k, start)
+                    if share >= LEAST_AGREEMENT:
+                        labels.add(label)
+                        score = max(score, min(1.0, share))
         return {
             "n_words": len(words), "n_base": len(places), "first_word": min(places, default=None), "last_word": max(places, default=None),
             "base_labels": ",".join(sorted(base)), "labels": ",".join(sorted(base | labels)), "score": score,

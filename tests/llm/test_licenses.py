@@ -11,6 +11,29 @@ TEXTS = [
 ]
 
 
+#: Notices as documents word them, and a label that each must give.
+WORDED = {
+    "This work is shared as Creative Commons Attribution-ShareAlike 4.0.": "cc-by-sa",
+    "// SPDX-License-Identifier: Apache-2.0": "apache-2.0",
+    "# SPDX-License-Identifier: GPL-2.0-or-later": "gpl",
+    "It now comes under the new Apache License.": "apache-2.0",
+    "Permission is hereby granted, entirely free of charge, to any person obtaining a copy of this software and its associated documentation files": "mit",
+    "Redistribution and use in source and binary forms, with or without modification, are permitted if the following conditions are met": "bsd",
+    "under the terms of the GNU Affero General Public License": "agpl",
+    "CC0 1.0 Universal": "cc0",
+    "Distributed under the Boost Software License, Version 1.0.": "bsl-1.0",
+    "available under the terms of the Eclipse Public License 2.0": "epl",
+}
+UNRELATED = ["The apache flew past; no license was needed.", "the creative team commons room attribution", "an identifier for each license mit", "free of charge for any person"]
+
+
+def test_notices_with_other_words_between(spark):
+    texts = [*WORDED, *UNRELATED, *(f"filler text number {i} of the set" for i in range(300))]
+    got = {r.doc_id: r.labels.split(",") for r in scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert [text for i, (text, label) in enumerate(WORDED.items()) if label not in got[i]] == []
+    assert all(got[i] == [""] for i in range(len(WORDED), len(texts)))
+
+
 def test_documents(spark):
     rows = [(i, t, "x") for i, t in enumerate(TEXTS)] + [(100 + i, f"filler text number {i} of the set", "x") for i in range(300)]
     got = {r.doc_id: r for r in scan_licenses(spark.createDataFrame(rows, "doc_id long, text string, labels string")).collect()}
