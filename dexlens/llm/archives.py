@@ -4,7 +4,10 @@ Each package holds ``archive/data.warc.gz``, one gzip member per record, and
 ``indexes/index.jsonl``, with each record's place in it. Both are stored, not
 compressed again, so a record lies at a known place of the package. The reader
 parses the central directory, or its ZIP64 form, finds the stored members, reads the
-index and then only the ranges that hold records; nothing is extracted.
+indexes and then only the ranges that hold records; nothing is extracted.
+
+Packages of other writers are read as well: several archives of any name below
+``archive/``, records compressed or plain, and CDXJ indexes, also compressed ones.
 
 Payloads that repeat are written once. Of records with equal payloads of a minimum
 size, the one with the largest id is a response and the others are revisits that
@@ -13,6 +16,7 @@ pages share is spread over many tasks by adaptive execution.
 
 Defined cases: a null payload is empty. Rows that repeat the largest id are all
 responses. Null ids are kept; they are revisits of any known id. An empty table writes no package.
+Records of other writers have no page id; their digest is computed where they state none in SHA-1.
 """
 
 from __future__ import annotations
@@ -65,19 +69,43 @@ def record(page_id: int | None, url: str | None, payload: bytes, refers_to: int
     return "\r\n".join(head).encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
 
 
+def _fields(lines: list[bytes]) -> dict[str, str]:
+    pairs = (line.decode("utf-8", "replace").partition(":") for line in lines)
+    return {name.strip().lower(): value.strip() for name, _, value in pairs}
+
+
+def _sha1(stated: str) -> str | None:
+    """A stated SHA-1 digest, in base 32 or 16, as hex digits; None for others."""
+    kind, _, digest = stated.partition(":")
+    if kind.lower() != "sha1":
+        return None
+    return digest.lower() if len(digest) == 40 else base64.b32decode(digest.upper()).hex()
+
+
 def parse_record(data: bytes) -> dict:
-    """``page_id, record_type, refers_to, url, payload_bytes, payload_digest, payload``; checks a response's digest."""
+    """``page_id, record_type, refers_to, url, payload_bytes, payload_digest, payload``; checks the stated digest of a payload."""
     head, _, rest = data.partition(b"\r\n\r\n")
-    fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
-    http, _, payload = rest[:int(fields["Content-Length"])].partition(b"\r\n\r\n")
-    size = next(int(line.split(b":")[1]) for line in http.split(b"\r\n") if line.lower().startswith(b"content-length:"))
-    digest = base64.b32decode(fields["WARC-Payload-Digest"].removeprefix("sha1:")).hex()
-    revisit = fields["WARC-Type"] == "revisit"
-    if not revisit and (len(payload), hashlib.sha1(payload).hexdigest()) != (size, digest):
-        raise ValueError(f"damaged record {fields['WARC-Record-ID']}")
-    page = lambda name: int(value) if (value := fields.get(name, "")[len("<urn:page:"):-1]) else None
-    return {"page_id": page("WARC-Record-ID"), "record_type": fields["WARC-Type"], "refers_to": page("WARC-Refers-To"),
-            "url": fields.get("WARC-Target-URI"), "payload_bytes": size, "payload_digest": digest, "payload": None if revisit else payload}
+    fields = _fields(head.split(b"\r\n")[1:])
+    block = rest[:int(fields["content-length"])]
+    http, payload = {}, block
+    if fields.get("content-type", "").startswith("application/http"):
+        lines, _, payload = block.partition(b"\r\n\r\n")
+        http = _fields(lines.split(b"\r\n")[1:])
+    revisit, digest = fields["warc-type"] == "revisit", _sha1(fields.get("warc-payload-digest", ""))
+    size = int(http["content-length"]) if revisit and "content-length" in http else None if revisit else len(payload)
+    if not revisit:
+        found = hashlib.sha1(payload).hexdigest()
+        # A digest may cover the payload before it was cut into chunks.
+        if digest not in (None, found) and "transfer-encoding" not in http:
+            raise ValueError(f"damaged record {fields['warc-record-id']}")
+        digest = digest or found
+
+    def page(name: str) -> int | None:
+        value = fields.get(name, "")
+        return int(value[len("<urn:page:"):-1]) if value.startswith("<urn:page:") and value != "<urn:page:>" else None
+
+    return {"page_id": page("warc-record-id"), "record_type": fields["warc-type"], "refers_to": page("warc-refers-to"),
+            "url": fields.get("warc-target-uri"), "payload_bytes": size, "payload_digest": digest, "payload": None if revisit else payload}
 
 
 def write_archives(pages: DataFrame, folder: str, page_id: str = "page_id", url: str = "url", payload: str = "html",
@@ -139,34 +167,51 @@ def members(stream) -> dict[str, tuple[int, int]]:
     return found
 
 
+def _unpacked(data: bytes) -> bytes:
+    return gzip.decompress(data) if data[:2] == b"\x1f\x8b" else data
+
+
+def record_places(stream) -> list[tuple[int, int]]:
+    """``(start, length)`` in the package of each record that its indexes name, in ascending order."""
+    found, places = members(stream), set()
+    archives = {name.removeprefix("archive/"): start for name, (start, _) in found.items() if name.startswith("archive/")}
+    for name, place in found.items():
+        if not name.startswith("indexes/") or name.endswith(".idx"):  # the latter only point into other indexes
+            continue
+        for line in _unpacked(read_range(stream, *place)).splitlines():
+            entry = json.loads(line[line.index(b"{"):]) if b"{" in line else {}
+            if "offset" in entry:
+                archive = entry.get("filename", DATA).removeprefix("archive/")
+                if archive not in archives:
+                    raise ValueError(f"no stored archive {archive}")
+                places.add((archives[archive] + int(entry["offset"]), int(entry["length"])))
+    return sorted(places)
+
+
 def read_archives(packages: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFrame:
     """One row per record of the packages named in ``path``, as :func:`parse_record` gives it."""
     def ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for path in (p for batch in batches for p in batch.column(0).to_pylist()):
             with open_file(path) as stream:
-                found = members(stream)
-                first, groups, held = found[DATA][0], [], 0
-                for line in read_range(stream, *found[INDEX]).splitlines():
-                    place = json.loads(line)
-                    if not groups or held >= range_bytes:
-                        groups, held = [*groups, (first + place["offset"], [])], 0
-                    groups[-1][1].append(place["length"])
-                    held += place["length"]
-            yield pa.record_batch({"path": pa.array([path] * len(groups), pa.string()), "start": pa.array([g[0] for g in groups], pa.int64()),
+                groups = []
+                for start, length in record_places(stream):
+                    if not groups or start + length - groups[-1][0][0] > range_bytes:
+                        groups.append(([], []))
+                    groups[-1][0].append(start)
+                    groups[-1][1].append(length)
+            yield pa.record_batch({"path": pa.array([path] * len(groups), pa.string()), "starts": pa.array([g[0] for g in groups], pa.list_(pa.int64())),
                                    "lengths": pa.array([g[1] for g in groups], pa.list_(pa.int64()))})
 
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for path, start, lengths in (row for batch in batches for row in zip(*[c.to_pylist() for c in batch.columns])):
+        for path, starts, lengths in (row for batch in batches for row in zip(*[c.to_pylist() for c in batch.columns])):
             with open_file(path) as stream:
-                data, at, rows = read_range(stream, start, sum(lengths)), 0, []
-            for n in lengths:
-                rows.append(parse_record(gzip.decompress(data[at:at + n])))
-                at += n
+                data = read_range(stream, starts[0], starts[-1] + lengths[-1] - starts[0])
+            rows = [parse_record(_unpacked(data[at - starts[0]:at - starts[0] + n])) for at, n in zip(starts, lengths)]
             yield pa.RecordBatch.from_pylist(rows, schema=kinds)
 
     kinds = pa.schema([("page_id", pa.int64()), ("record_type", pa.string()), ("refers_to", pa.int64()), ("url", pa.string()),
                        ("payload_bytes", pa.int64()), ("payload_digest", pa.string()), ("payload", pa.binary())])
     files = max(1, packages.count())
-    found = packages.select("path").repartition(files).mapInArrow(ranges, "path string, start long, lengths array<long>").checkpoint()
+    found = packages.select("path").repartition(files).mapInArrow(ranges, "path string, starts array<long>, lengths array<long>").checkpoint()
     return found.repartition(max(1, found.count())).mapInArrow(
         records, "page_id long, record_type string, refers_to long, url string, payload_bytes long, payload_digest string, payload binary")

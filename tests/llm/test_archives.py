@@ -1,8 +1,11 @@
+import gzip
 import hashlib
 import io
+import json
 import zipfile
 
 from dexlens.llm.archives import DATA, members, read_archives, write_archives
+from dexlens.llm.files import new_file
 from dexlens.session import scratch_path
 
 
@@ -44,3 +47,34 @@ def test_pages_round_trip(spark):
         assert got[i].payload is None or bytes(got[i].payload) == body
     assert {i: r.refers_to for i, r in got.items() if r.record_type == "revisit"} == {1: 5, 3: 5, None: 8}
     assert read_archives(write_archives(table.where("false"), scratch_path(spark, "web"))).collect() == []
+
+
+def test_package_of_another_writer(spark):
+    def record(kind, url, body, *more):
+        block = b"HTTP/1.1 200 OK\r\ncontent-type: text/html\r\n\r\n" + body
+        head = ["WARC/1.0", f"WARC-Type: {kind}", "WARC-Record-ID: <urn:uuid:0>", f"warc-target-uri:{url}", *more, "Content-Type: application/http", f"Content-Length: {len(block)}"]
+        return "\r\n".join(head).encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
+
+    # Made-up records: requests stand between responses, one archive is plain, and no index is in the order of its archive.
+    digest = hashlib.sha1(b"two").hexdigest()
+    archives = {
+        "a-00.warc.gz": [gzip.compress(r) for r in (record("response", "http://one", b"one"), record("request", "http://one", b""), record("response", "http://two", b"two", f"WARC-Payload-Digest: sha1:{digest}"))],
+        "b.warc": [record("request", "http://three", b""), record("response", "http://three", b"three", "WARC-Payload-Digest: sha256:00"), record("revisit", "http://four", b"", f"WARC-Payload-Digest: sha1:{digest}")],
+    }
+    lines = []
+    for name, parts in archives.items():
+        for i, part in enumerate(parts):
+            entry = {"url": "http://{}", "filename": name, "offset": str(sum(map(len, parts[:i]))), "length": str(len(part))}
+            lines += [f"org,example)/ 20250101000000 {json.dumps(entry)}"] if b"request" not in (gzip.decompress(part) if name.endswith("gz") else part) else []
+    path, stream = new_file(scratch_path(spark, "foreign"), ".wacz")
+    with stream, zipfile.ZipFile(stream, "w") as package:
+        package.writestr("datapackage.json", "{}", zipfile.ZIP_DEFLATED)
+        for name, parts in archives.items():
+            package.writestr(f"archive/{name}", b"".join(parts))
+        package.writestr("indexes/index.cdx.gz", gzip.compress("\n".join(reversed(lines)).encode()))
+        package.writestr("indexes/index.idx", '!meta 0 {"format": "cdxj-gzip-1.0"}\norg 0 {"offset": 0, "length": 9, "filename": "index.cdx.gz"}')
+    rows = read_archives(spark.createDataFrame([(path,)], "path string"), range_bytes=300).collect()
+    assert {(r.url, r.record_type, r.payload and bytes(r.payload), r.payload_bytes, r.payload_digest) for r in rows} == {
+        *((f"http://{w}", "response", w.encode(), len(w), hashlib.sha1(w.encode()).hexdigest()) for w in ("one", "two", "three")),
+        ("http://four", "revisit", None, None, digest)}
+    assert len(rows) == 4 and all(r.page_id is None for r in rows)
