@@ -117,3 +117,10 @@ def test_price_stream_restart_and_repeated_pages(spark):
     assert_same(got, rows_of_spark(minute_prices(pages)), "minute prices")
     q = spark.read.parquet(quarantine)
     assert q.count() == q.select("page_id").distinct().count() > 0
+
+
+def test_swaps_do_not_pass_through_the_driver(spark):
+    """Swaps join trades where both lie, also when Spark takes them for a small table."""
+    inputs = batch.load_inputs(spark, sf("sf0.001"))
+    plan = matched_trades(inputs.trades, inputs.swaps)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
