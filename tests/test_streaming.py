@@ -13,6 +13,7 @@ from dexlens.sources.tables import stream_table
 from dexlens.streaming import jobs
 from tests.compare import assert_same, rows_of_spark
 from tests.conftest import sf
+from tests.test_maintenance import inputs as made_inputs
 
 
 def _write(df, path):
@@ -119,8 +120,21 @@ def test_price_stream_restart_and_repeated_pages(spark):
     assert q.count() == q.select("page_id").distinct().count() > 0
 
 
-def test_swaps_do_not_pass_through_the_driver(spark):
+def test_swaps_do_not_pass_through_the_driver(spark, tmp_path):
     """Swaps join trades where both lie, also when Spark takes them for a small table."""
-    inputs = batch.load_inputs(spark, sf("sf0.001"))
+    inputs = batch.load_inputs(spark, made_inputs(spark, str(tmp_path), n=10))
     plan = matched_trades(inputs.trades, inputs.swaps)._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+def test_closed_windows_are_read_without_the_state_of_the_stream(spark, tmp_path):
+    lineages = []
+
+    def handler(trades, swaps):
+        lineages.append(matched_trades(trades, swaps)._jdf.queryExecution().toRdd().toDebugString())
+
+    source = made_inputs(spark, str(tmp_path), n=10)
+    query = jobs.enrich_stream(stream_table(spark, source, "trades", schemas.TRADES),
+                               stream_table(spark, source, "swaps", schemas.SWAPS), handler, scratch_path(spark, "cp"))
+    query.awaitTermination()
+    assert lineages and not any("StateStore" in lineage for lineage in lineages)
