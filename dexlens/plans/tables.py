@@ -121,11 +121,16 @@ def _write_files(rows: DataFrame, target: str, files: DataFrame) -> None:
     """Overwrites the dates in ``rows``, each as the number of files that ``files (block_date_utc, n)`` gives.
 
     A date of several files is cut by time of day, so that a time range still reads few of them.
+    Every file has a task of its own; dealt by hash, several would meet in one task.
     """
-    total = files.agg(F.sum("n")).first()[0]
+    places, total = [], 0
+    for date, n in files.select(DATE, "n").sort(DATE).collect():
+        places.append((date, n, total))
+        total += n
+    places = rows.sparkSession.createDataFrame(places, StructType().add(DATE, "date").add("n", "long").add("_first", "long"))
     seconds = F.unix_seconds(F.to_timestamp("block_time_utc", TIME_LABEL_FORMAT)) % 86400
-    sliced = rows.join(F.broadcast(files), DATE).withColumn("_slice", F.floor(seconds * F.col("n") / 86400))
-    replace_dates(sliced.repartition(int(total), DATE, "_slice"), target)
+    task = F.col("_first") + F.floor(seconds * F.col("n") / 86400)
+    replace_dates(rows.join(F.broadcast(places), DATE).repartitionById(total, task.cast("int")), target)
 
 
 def replace_safely(rows: DataFrame, target: str, dates: list[dt.date], file_bytes: int = FILE_BYTES) -> None:

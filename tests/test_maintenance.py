@@ -99,6 +99,16 @@ def test_large_dates_keep_several_files_cut_by_time(spark, stored, tmp_path):
     assert files == {r.path for r in tables.data_files(spark, target).collect()}
 
 
+def test_no_task_reads_more_than_one_file_of_rows(spark, stored, monkeypatch):
+    _, whole = stored
+    tasks = []
+    monkeypatch.setattr(tables, "replace_dates", lambda rows, _: tasks.extend(
+        rows.select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()))
+    tables._write_files(whole, "unused", whole.select("block_date_utc").distinct().withColumn("n", F.lit(4)))
+    assert sum(r["count"] for r in tasks) == 2000
+    assert max(r["count"] for r in tasks) <= 480 / 4  # a trade every three minutes
+
+
 @pytest.mark.parametrize("stop_at", ["replace_dates", "clear_dates"])
 def test_an_interrupted_replacement_is_completed(spark, stored, tmp_path, monkeypatch, stop_at):
     """The run stops before, or right after, the new rows move into the table; the next append completes it."""
