@@ -24,7 +24,8 @@ from dexlens.session import scratch_path, use_utc
 WINDOW_ROW_BYTES = 32
 
 
-def repair_stored_windows(spark: SparkSession, source: str, target: str, settings: Settings = Settings()) -> DataFrame:
+def repair_stored_windows(spark: SparkSession, source: str, target: str, settings: Settings = Settings(),
+                          file_bytes: int = FILE_BYTES) -> DataFrame:
     """Replaces the five-minute windows of ``target`` that differ from the table built anew from ``source``.
 
     Cycles that were skipped, and trades or swaps that arrived after their cycle, leave
@@ -57,7 +58,8 @@ def repair_stored_windows(spark: SparkSession, source: str, target: str, setting
     ))
     if dates:
         kept = on_dates(stored, "left_anti").select(*ENRICHED_COLUMNS)
-        replace_safely(kept.union(on_dates(fresh, "left_semi").select(*ENRICHED_COLUMNS)), target, dates)
+        repaired = kept.union(on_dates(fresh, "left_semi").select(*ENRICHED_COLUMNS))
+        replace_safely(repaired, target, dates, file_bytes, sized_like=built)
     return report
 
 

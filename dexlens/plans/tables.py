@@ -133,15 +133,19 @@ def _write_files(rows: DataFrame, target: str, files: DataFrame) -> None:
     replace_dates(rows.join(F.broadcast(places), DATE).repartitionById(total, task.cast("int")), target)
 
 
-def replace_safely(rows: DataFrame, target: str, dates: list[dt.date], file_bytes: int = FILE_BYTES) -> None:
+def replace_safely(rows: DataFrame, target: str, dates: list[dt.date], file_bytes: int = FILE_BYTES,
+                   sized_like: str | None = None) -> None:
     """Makes ``rows`` the whole content of the listed dates of ``target``, which ``rows`` may be read from.
 
+    A date gets one file for each ``file_bytes`` that it takes in ``sized_like``, by default ``target``
+    itself. Callers whose ``rows`` are more than ``target`` holds name a table of their size.
+
     A stop at any moment leaves either the old rows or a record from which the next
     append, repair or compaction completes the new ones.
     """
     spark = rows.sparkSession
     staged = scratch_path(spark, "replacement")
-    sizes = data_files(spark, target, dates).groupBy(DATE).agg(F.sum("length").alias("bytes"))
+    sizes = data_files(spark, sized_like or target, dates).groupBy(DATE).agg(F.sum("length").alias("bytes"))
     days = spark.createDataFrame([(d,) for d in dates], StructType().add(DATE, "date"))
     files = days.join(sizes, DATE, "left").select(DATE, F.greatest(F.ceil(F.col("bytes") / file_bytes), F.lit(1)).alias("n"))
     _write_files(rows.select(*ENRICHED_COLUMNS), staged, materialize(files))

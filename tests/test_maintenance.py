@@ -109,6 +109,16 @@ def test_no_task_reads_more_than_one_file_of_rows(spark, stored, monkeypatch):
     assert max(r["count"] for r in tasks) <= 480 / 4  # a trade every three minutes
 
 
+def test_a_repaired_date_gets_the_files_its_new_rows_need(spark, stored, tmp_path):
+    source, whole = stored
+    target = f"{tmp_path}/table"
+    batch.write_enriched(whole.where("slot % 300 = 0"), target)
+    maintenance.repair_stored_windows(spark, source, target, file_bytes=20_000)
+    files = {r.block_date_utc: r["count"] for r in tables.data_files(spark, target).groupBy("block_date_utc").count().collect()}
+    assert files[dt.date(2025, 2, 16)] > 1
+    assert content(spark, target) == sorted(whole.collect())
+
+
 @pytest.mark.parametrize("stop_at", ["replace_dates", "clear_dates"])
 def test_an_interrupted_replacement_is_completed(spark, stored, tmp_path, monkeypatch, stop_at):
     """The run stops before, or right after, the new rows move into the table; the next append completes it."""
